@@ -21,6 +21,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._roles: DataFrame | None = None
 
     def raw(self, name: str, columns=None) -> DataFrame:
         return T.read_table(self.spark, self.source_dir, name, columns)
@@ -60,8 +61,10 @@ class Inputs:
         return ingest.settlements(self.settlements_raw(ingest.SETTLEMENT_COLUMNS))
 
     def roles(self) -> DataFrame:
-        return broadcast_if_bounded(self.raw(T.AUTHOR_ROLES, ["author", "role", "active"]),
-                                    MAX_ROLE_ROWS)
+        if self._roles is None:
+            self._roles = broadcast_if_bounded(
+                self.raw(T.AUTHOR_ROLES, ["author", "role", "active"]), MAX_ROLE_ROWS)
+        return self._roles
 
     def manifest(self) -> DataFrame:
         return broadcast_if_bounded(

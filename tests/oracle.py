@@ -31,6 +31,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if v is None:
+        return None
     if isinstance(v, decimal.Decimal):
         return ("n", v.normalize() if v == v.to_integral_value() else v.normalize())
     if isinstance(v, float):
