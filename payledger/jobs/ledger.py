@@ -8,13 +8,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.jobs.core import FIRST_RUN
+from payledger.jobs.core import FIRST_RUN, first_run_ledger
 from payledger.jobs.inputs import Inputs
 from payledger.operators import orders as O
 from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
 from payledger.sources import ingest
-from payledger.sources.ledger_store import LedgerStore
+from payledger.plans import publish
+from payledger.sources import saved_sheet
+from payledger.sources.document_table import DocumentTable
+from payledger.sources.ledger_store import LedgerStore, write_table
 
 # The stored run of the incremental example: exports up to May 2025, then June.
 PRIOR_MONTH = dt.date(2025, 5, 1)
@@ -50,8 +53,8 @@ def reconcile_sum_policy(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataFrame,
-                run_no: int | None = None) -> R.Ledger:
-    """One monthly run on the store's latest ledger.
+                settlements: DataFrame | None = None) -> R.Ledger:
+    """One monthly run on the store's latest complete ledger.
 
     Fetches the two main shops' lines of the trailing three months up to the
     month's last day, books that month's points and commits a new run.
@@ -59,9 +62,9 @@ def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataF
     prior = store.latest_or_empty()
     as_of = month_end(month)
     lines = inp.lines(O.report_window(inp.lines_raw(ingest.LINE_COLUMNS), as_of))
-    params = R.RunParams(points_month=month.month, as_of=as_of,
-                         run_no=run_no if run_no is not None else prior.run_no + 1)
-    return R.reconcile_run(store, new_docs, lines, inp.settlements(), inp.roles(), params,
+    params = R.RunParams(points_month=month.month, as_of=as_of, run_no=prior.run_no + 1)
+    settled = settlements if settlements is not None else inp.settlements()
+    return R.reconcile_run(store, new_docs, lines, settled, inp.roles(), params,
                            prior=prior, label=month.isoformat())
 
 
@@ -105,3 +108,79 @@ def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | Non
     if ledger is None:
         return store.latest_or_empty().docs.select(*R.DOC_COLUMNS)
     return ledger.docs.select(*R.DOC_COLUMNS)
+
+
+# The old sheet covers January-March 2024; the migration continues with April.
+MIGRATION_MONTH = dt.date(2024, 4, 1)
+
+
+def store_imported_ledger(store: LedgerStore, imported: R.Ledger) -> R.Ledger:
+    """Write an imported ledger as the store's run 0 and commit it."""
+    run_dir = store.new_run_dir(0)
+    write_table(imported.entries.select(*R.ENTRY_COLUMNS), f"{run_dir}/entries")
+    write_table(imported.docs.select(*R.STATE_COLUMNS), f"{run_dir}/docs")
+    store.commit(0, run_dir, "imported sheet")
+    return store.read_run(run_dir, 0)
+
+
+def migrate_saved_ledger_run(spark: SparkSession, source_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Import the old sheet as the prior ledger, then run April 2024 on it."""
+    inp = Inputs(spark, source_dir)
+    store = _store(spark, "migrate_saved_ledger_run", out_dir)
+    cells = inp.cells()
+    saved_sheet.check_headers(cells)
+    store_imported_ledger(store, saved_sheet.import_ledger(cells))
+    ledger = monthly_run(store, inp, MIGRATION_MONTH,
+                         inp.erp_docs_of_months(first=MIGRATION_MONTH, last=MIGRATION_MONTH))
+    return ledger.docs.select(*R.DOC_COLUMNS)
+
+
+def ledger_migration_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Old sheet's accruals and returns against what the first run books."""
+    inp = Inputs(spark, source_dir)
+    cells = inp.cells()
+    money = F.col("kind").isin("accrual", "return")
+    saved = (saved_sheet.import_entries(cells).where(money & F.col("doc_no").isNotNull())
+             .groupBy("doc_no", "period", "kind").agg(F.sum("amount").alias("saved_amount")))
+    saved_docs = saved_sheet.import_documents(cells).where(F.col("doc_no").isNotNull()) \
+        .select("doc_no").distinct()
+    periods = (cells.select(saved_sheet.period_of_header(F.col("header")).alias("p"))
+               .where(F.col("p").isNotNull()).select("p.period").distinct())
+    recomputed = (first_run_ledger(inp).entries.where(money)
+                  .join(saved_docs, "doc_no", "left_semi")
+                  .join(F.broadcast(periods), "period", "left_semi")
+                  .select("doc_no", "period", "kind", F.col("amount").alias("recomputed_amount")))
+    both = saved.join(recomputed, ["doc_no", "period", "kind"], "full_outer")
+    zero = F.lit(0).cast("decimal(18,2)")
+    return (both.select("doc_no", "period", "kind",
+                        F.coalesce("saved_amount", zero).cast("decimal(18,2)").alias("saved_amount"),
+                        F.coalesce("recomputed_amount", zero).cast("decimal(18,2)")
+                        .alias("recomputed_amount"))
+            .withColumn("diff", (F.col("saved_amount") - F.col("recomputed_amount"))
+                        .cast("decimal(18,2)"))
+            .where(F.col("diff") != 0))
+
+
+def merge_monthly_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge every monthly export, in month order, into the insert-only documents table."""
+    inp = Inputs(spark, source_dir)
+    table = DocumentTable(spark, out_dir or fresh_output_dir(spark, "merged_documents"))
+    raw = inp.erp_raw(["doc_no", "row_seq", "export_file", "doc_date", "order_id", "amount",
+                       "author"])
+    for month in export_months(inp):
+        table.merge_month(raw.where(ingest.export_month() == F.lit(month)), month)
+    return table.table()
+
+
+def publish_ledger_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the first reconciliation and publish its ledger as the wide CSV sheet."""
+    out = out_dir or fresh_output_dir(spark, "ledger_report")
+    inp = Inputs(spark, source_dir)
+    store = LedgerStore(spark, f"{out}/ledger")
+    R.reconcile_run(store, inp.erp_docs(), inp.lines(), inp.settlements(), inp.roles(),
+                    FIRST_RUN, label="first run")
+    ledger = store.latest()
+    report = publish.wide_report(ledger.docs, ledger.entries)
+    publish.write_report(report, f"{out}/sheet")
+    return report
