@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from payledger.functions import expressions as X
 from payledger.functions import vocabulary as V
 from payledger.operators import orders as O
-from payledger.operators.joins import left_join_on_key
 
 DAY_SECONDS = 86_400
 

@@ -33,7 +33,7 @@ from payledger.operators import batches as B
 from payledger.operators import documents as D
 from payledger.operators import orders as O
 from payledger.operators import settlements as S
-from payledger.operators.joins import left_join_on_key
+from payledger.operators import joins as J
 from payledger.sources.ledger_store import Ledger, LedgerStore, empty_ledger, write_table
 
 POLICY_LAST = "last"
@@ -71,15 +71,20 @@ def refreshed_documents(rows: DataFrame, rollup: DataFrame, roles: DataFrame) ->
 
     A non-null rolled-up amount or status replaces the stored one; a null
     leaves it.  ``order_points`` carries the order's points for booking.
+    Both order-level joins use the same spread key, so the documents are
+    shuffled once by order and the rollup and counts join in place.
     """
-    docs = D.keep_first(rows, "doc_no", ["run_no", "row_seq"])
-    fields = rollup.select("order_id",
-                           F.col("marketplace_amount").alias("_new_amount"),
-                           F.col("order_status").alias("_new_status"),
-                           F.col("points").alias("order_points"))
-    docs = left_join_on_key(docs, fields, "order_id")
-    counts = D.manager_document_counts(docs, roles).select("order_id", "manager_docs")
-    docs = left_join_on_key(D.with_roles(docs, roles), counts, "order_id")
+    docs = D.with_roles(D.keep_first(rows, "doc_no", ["run_no", "row_seq"]), roles)
+    docs = J.spread_null_keys(docs, "order_id")
+    fields = J.as_join_side(rollup.select("order_id",
+                                          F.col("marketplace_amount").alias("_new_amount"),
+                                          F.col("order_status").alias("_new_status"),
+                                          F.col("points").alias("order_points")), "order_id")
+    counts = (docs.where(~F.col(J.KEY_IS_NULL))
+              .groupBy(J.JOIN_KEY, J.KEY_IS_NULL)
+              .agg(F.count_if(F.col("role") == D.ROLE_MANAGER).alias("manager_docs")))
+    keys = [J.JOIN_KEY, J.KEY_IS_NULL]
+    docs = docs.join(fields, keys, "left").join(counts, keys, "left")
     return docs.select(
         *[c for c in STATE_COLUMNS if c not in ("marketplace_amount", "order_status",
                                                  "total_settled", "verdict")],
