@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 from payledger.jobs.core import FIRST_RUN, first_run_ledger
 from payledger.jobs.inputs import Inputs
 from payledger.operators import orders as O
+from payledger.operators import settlements as S
+from payledger.plans import publish
 from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
-from payledger.sources import ingest
-from payledger.plans import publish
-from payledger.sources import saved_sheet
+from payledger.sources import ingest, saved_sheet
 from payledger.sources.document_table import DocumentTable
 from payledger.sources.ledger_store import LedgerStore, write_table
 
@@ -52,8 +54,35 @@ def reconcile_sum_policy(spark: SparkSession, source_dir: str, out_dir: str | No
     return _first_run(spark, source_dir, out_dir, R.POLICY_SUM, "reconcile_sum_policy")
 
 
+@dataclass
+class MonthlyInputs:
+    """Inputs shared by a sequence of monthly runs, computed once.
+
+    ``rollups`` holds the order rollup of every month's fetch window
+    (``window_month`` partitions); ``sums`` the settlement sums per payout
+    batch, order and kind.  Runs read their own month's partition instead of
+    scanning all order lines and settlements again.
+    """
+    rollups: DataFrame
+    sums: DataFrame
+
+    def rollup(self, month: dt.date) -> DataFrame:
+        return self.rollups.where(F.col("window_month") == F.lit(month)).drop("window_month")
+
+
+def prepare_months(store: LedgerStore, inp: Inputs, months: list[dt.date]) -> MonthlyInputs:
+    """Write the window rollups of ``months`` and the settlement sums next to the ledger."""
+    tag = uuid.uuid4().hex[:8]
+    rollups_path = f"{store.root}/_inputs/{tag}/window_rollups"
+    (O.window_rollups(inp.lines_raw(ingest.LINE_COLUMNS), months)
+     .write.partitionBy("window_month").parquet(rollups_path))
+    sums = write_table(S.settlement_sums(inp.settlements()), f"{store.root}/_inputs/{tag}/settlement_sums")
+    return MonthlyInputs(inp.spark.read.parquet(rollups_path), sums)
+
+
 def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataFrame,
-                settlements: DataFrame | None = None) -> R.Ledger:
+                settlements: DataFrame | None = None,
+                prepared: MonthlyInputs | None = None) -> R.Ledger:
     """One monthly run on the store's latest complete ledger.
 
     Fetches the two main shops' lines of the trailing three months up to the
@@ -61,8 +90,12 @@ def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataF
     """
     prior = store.latest_or_empty()
     as_of = month_end(month)
-    lines = inp.lines(O.report_window(inp.lines_raw(ingest.LINE_COLUMNS), as_of))
     params = R.RunParams(points_month=month.month, as_of=as_of, run_no=prior.run_no + 1)
+    if prepared is not None:
+        settled = settlements if settlements is not None else prepared.sums
+        return R.reconcile_run(store, new_docs, None, settled, inp.roles(), params, prior=prior,
+                               label=month.isoformat(), rollup=prepared.rollup(month))
+    lines = inp.lines(O.report_window(inp.lines_raw(ingest.LINE_COLUMNS), as_of))
     settled = settlements if settlements is not None else inp.settlements()
     return R.reconcile_run(store, new_docs, lines, settled, inp.roles(), params,
                            prior=prior, label=month.isoformat())
@@ -72,9 +105,10 @@ def reconcile_incremental(spark: SparkSession, source_dir: str, out_dir: str | N
     """A June run on the ledger stored by a run over all exports up to May."""
     inp = Inputs(spark, source_dir)
     store = _store(spark, "reconcile_incremental", out_dir)
-    monthly_run(store, inp, PRIOR_MONTH, inp.erp_docs_of_months(last=PRIOR_MONTH))
+    prepared = prepare_months(store, inp, [PRIOR_MONTH, NEXT_MONTH])
+    monthly_run(store, inp, PRIOR_MONTH, inp.erp_docs_of_months(last=PRIOR_MONTH), prepared=prepared)
     ledger = monthly_run(store, inp, NEXT_MONTH,
-                         inp.erp_docs_of_months(first=NEXT_MONTH, last=NEXT_MONTH))
+                         inp.erp_docs_of_months(first=NEXT_MONTH, last=NEXT_MONTH), prepared=prepared)
     return ledger.docs.select(*R.DOC_COLUMNS)
 
 
@@ -102,9 +136,12 @@ def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Apply every monthly export in month order, persisting the ledger after each."""
     inp = Inputs(spark, source_dir)
     store = _store(spark, "replay_monthly_runs", out_dir)
+    months = export_months(inp)
+    prepared = prepare_months(store, inp, months) if months else None
     ledger = None
-    for month in export_months(inp):
-        ledger = monthly_run(store, inp, month, inp.erp_docs_of_months(first=month, last=month))
+    for month in months:
+        ledger = monthly_run(store, inp, month, inp.erp_docs_of_months(first=month, last=month),
+                             prepared=prepared)
     if ledger is None:
         return store.latest_or_empty().docs.select(*R.DOC_COLUMNS)
     return ledger.docs.select(*R.DOC_COLUMNS)
@@ -168,8 +205,13 @@ def merge_monthly_exports(spark: SparkSession, source_dir: str, out_dir: str | N
     table = DocumentTable(spark, out_dir or fresh_output_dir(spark, "merged_documents"))
     raw = inp.erp_raw(["doc_no", "row_seq", "export_file", "doc_date", "order_id", "amount",
                        "author"])
-    for month in export_months(inp):
-        table.merge_month(raw.where(ingest.export_month() == F.lit(month)), month)
+    months = export_months(inp)
+    # The backlog of months is merged in one pass; the latest month is then
+    # merged again on its own, which must leave the table as it is.
+    table.merge_months(raw.withColumn("merge_month", ingest.export_month())
+                       .where(F.col("merge_month").isNotNull()))
+    if months:
+        table.merge_month(raw.where(ingest.export_month() == F.lit(months[-1])), months[-1])
     return table.table()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import expressions as X
+from payledger.sources import ingest
 
 MAIN_CAMPAIGNS = (21870441, 104552309)
 
@@ -19,6 +20,19 @@ def first_non_null(value: str, order: str = "line_seq"):
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
 
 
+def order_rollup_by(lines: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
+    """``order_rollup`` grouped by order and further keys."""
+    return (lines.where(F.col("order_id").isNotNull())
+            .groupBy(*extra_keys, "order_id")
+            .agg(X.to_money(F.coalesce(F.sum(X.line_amount("qty", "billing_price")), F.lit(0)))
+                 .alias("marketplace_amount"),
+                 X.to_money(F.coalesce(F.sum("points"), F.lit(0))).alias("points"),
+                 first_non_null("offer_status").alias("order_status"),
+                 first_non_null("bank_order_id").alias("bank_order_id"),
+                 first_non_null("bank_order_date").alias("bank_order_date"),
+                 F.count(F.lit(1)).alias("n_lines")))
+
+
 def order_rollup(lines: DataFrame) -> DataFrame:
     """One row per order from typed order lines.
 
@@ -28,15 +42,7 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     The aggregation is partial-then-final, so an order holding a large share
     of all lines is combined map-side before the shuffle.
     """
-    return (lines.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(X.to_money(F.coalesce(F.sum(X.line_amount("qty", "billing_price")), F.lit(0)))
-                 .alias("marketplace_amount"),
-                 X.to_money(F.coalesce(F.sum("points"), F.lit(0))).alias("points"),
-                 first_non_null("offer_status").alias("order_status"),
-                 first_non_null("bank_order_id").alias("bank_order_id"),
-                 first_non_null("bank_order_date").alias("bank_order_date"),
-                 F.count(F.lit(1)).alias("n_lines")))
+    return order_rollup_by(lines, [])
 
 
 def months_before(day: dt.date, months: int) -> dt.date:
@@ -60,3 +66,35 @@ def report_window(raw_lines: DataFrame, as_of: dt.date,
         F.col("campaign_id").isin(list(campaigns))
         & (F.col("order_date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
         & (F.col("order_date") < F.lit(end.isoformat()).cast("timestamp_ntz")))
+
+
+def window_start(as_of: F.Column, months: int) -> F.Column:
+    """Same calendar day ``months`` earlier, clamped to the month's end (as ``add_months``)."""
+    return F.add_months(as_of, -months)
+
+
+def window_rollups(raw_lines: DataFrame, window_months: Sequence[dt.date],
+                   campaigns: Sequence[int] = MAIN_CAMPAIGNS, months: int = 3) -> DataFrame:
+    """Order rollups of many monthly fetch windows in one pass over the lines.
+
+    The window of month M covers order days from M's last day minus
+    ``months`` months through M's last day.  A line dated D can only fall in
+    the windows of D's month and the ``months`` months after it, so each line
+    is copied at most ``months + 1`` times before the exact check, instead of
+    scanning all lines once per month.  Returns the rollup columns plus
+    ``window_month`` (first day of M).
+    """
+    wanted = [m.isoformat() for m in window_months]
+    day = F.col("order_date").cast("date")
+    typed = ingest.order_lines(
+        raw_lines.where(F.col("campaign_id").isin(list(campaigns)) & F.col("order_date").isNotNull())
+        .select(*ingest.LINE_COLUMNS))
+    candidates = (typed.withColumn("_day", day)
+                  .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months))))
+                  .withColumn("window_month", F.add_months(F.trunc("_day", "month"), F.col("_k")))
+                  .withColumn("_end", F.last_day("window_month"))
+                  .where(F.col("window_month").isin(wanted)
+                         & (F.col("_day") >= window_start(F.col("_end"), months))
+                         & (F.col("_day") <= F.col("_end"))))
+    rolled = order_rollup_by(candidates, ["window_month"])
+    return rolled

@@ -173,21 +173,26 @@ def reconcile_lazy(prior: Ledger, new_docs: DataFrame, lines: DataFrame, settlem
     return Ledger(judged_documents(docs, entries), entries, params.run_no)
 
 
-def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame,
+def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame | None,
                   settlements: DataFrame, roles: DataFrame, params: RunParams,
-                  prior: Ledger | None = None, label: str = "") -> Ledger:
+                  prior: Ledger | None = None, label: str = "",
+                  rollup: DataFrame | None = None) -> Ledger:
     """Run once against the store's latest ledger and commit a new one.
 
     The rollup and the refreshed documents are written into the run folder
     first; the entries and the judged documents are computed from those
     written tables, so each large input is scanned once per run and an
-    executor loss only repeats the current stage.
+    executor loss only repeats the current stage.  A rollup that was already
+    written (see ``operators.orders.window_rollups``) can be passed instead
+    of the lines.  ``settlements`` may be raw typed rows or their
+    per-(batch, order, kind) sums.
     """
     if prior is None:
         prior = store.latest_or_empty()
     run_dir = store.new_run_dir(params.run_no)
     rows = ledger_rows(prior, new_docs, params.run_no)
-    rollup = write_table(O.order_rollup(lines), f"{run_dir}/_stage/rollup")
+    if rollup is None:
+        rollup = write_table(O.order_rollup(lines), f"{run_dir}/_stage/rollup")
     docs = write_table(refreshed_documents(rows, rollup, roles), f"{run_dir}/_stage/docs")
     booked = booked_batches(rows, rollup, params.policy)
     entries = merged_entries(prior, new_entries(docs, settlements, booked, params),

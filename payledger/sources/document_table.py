@@ -10,7 +10,8 @@ folder in three datasets, rewritten as a whole when the month is merged:
 
 Rewriting a month's partitions with dynamic partition overwrite makes a
 rerun of the same month a no-op, and months never rewrite each other's
-folders.  Months must be merged in ascending order.
+folders.  Months must be merged in ascending order; a backlog of months can
+be merged in one pass with the same result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from payledger.operators.documents import keep_first
 
 DOC_COLUMNS = ["doc_no", "row_seq", "export_file", "doc_date", "order_id", "amount", "author"]
+MONTH = "merge_month"
 
 
 class DocumentTable:
@@ -37,28 +39,38 @@ class DocumentTable:
         except AnalysisException:
             return None
 
-    def _write(self, df: DataFrame, name: str, month: dt.date) -> None:
-        (df.withColumn("merge_month", F.lit(month.isoformat()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("merge_month").parquet(f"{self.root}/{name}"))
+    def _write(self, df: DataFrame, name: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(f"{self.root}/{name}"))
 
-    def stored_docs(self, excluding: dt.date | None = None) -> DataFrame | None:
+    def stored_docs(self, excluding: list[str] | None = None) -> DataFrame | None:
         docs = self._read("docs")
-        if docs is not None and excluding is not None:
-            docs = docs.where(F.col("merge_month") != excluding.isoformat())
+        if docs is not None and excluding:
+            docs = docs.where(~F.col(MONTH).cast("string").isin(excluding))
         return docs
 
-    def merge_month(self, rows: DataFrame, month: dt.date) -> None:
-        """Merge one month's export rows (raw ERP columns)."""
-        self._write(rows.where(F.col("doc_no").isNull()), "quarantine", month)
+    def merge_months(self, rows: DataFrame) -> None:
+        """Merge export rows of one or more months; ``rows`` carry ``merge_month``.
+
+        Equal to merging the months one at a time in ascending order: a
+        document goes to the earliest of these months that has it (its
+        smallest row_seq there), unless a month stored earlier already holds
+        it.  The three datasets are written once for all the months.
+        """
+        months = [r[0].isoformat() for r in rows.select(MONTH).distinct().collect()]
+        self._write(rows.where(F.col("doc_no").isNull()), "quarantine")
         keyed = rows.where(F.col("doc_no").isNotNull())
-        self._write(keyed.groupBy("doc_no").agg(F.count(F.lit(1)).alias("n_rows")),
-                    "versions", month)
-        first = keep_first(keyed.select(*DOC_COLUMNS), "doc_no", ["row_seq"])
-        stored = self.stored_docs(excluding=month)
+        self._write(keyed.groupBy("doc_no", MONTH).agg(F.count(F.lit(1)).alias("n_rows")),
+                    "versions")
+        first = keep_first(keyed.select(*DOC_COLUMNS, MONTH), "doc_no", [MONTH, "row_seq"])
+        stored = self.stored_docs(excluding=months)
         if stored is not None:
             first = first.join(stored.select("doc_no"), "doc_no", "left_anti")
-        self._write(first, "docs", month)
+        self._write(first, "docs")
+
+    def merge_month(self, rows: DataFrame, month: dt.date) -> None:
+        """Merge one month's export rows (raw ERP columns); rerunning it is a no-op."""
+        self.merge_months(rows.withColumn(MONTH, F.lit(month)))
 
     def table(self) -> DataFrame:
         """One row per stored doc_no with the number of rows that carried it."""

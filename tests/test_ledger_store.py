@@ -86,3 +86,19 @@ def test_published_sheet_reads_back_as_the_same_entries(spark, small_dir, scratc
         .select("doc_no", "period", "kind", "amount")
     assert back.exceptAll(run.entries).count() == 0
     assert run.entries.exceptAll(back).count() == 0
+
+
+def test_merging_a_backlog_at_once_equals_month_by_month(spark, small_dir, scratch):
+    from payledger.jobs.ledger import export_months
+    from payledger.sources.ingest import export_month
+    inp = Inputs(spark, small_dir)
+    raw = inp.erp_raw(["doc_no", "row_seq", "export_file", "doc_date", "order_id", "amount", "author"])
+    months = export_months(inp)[:6]
+    stepwise = DocumentTable(spark, f"{scratch}/stepwise")
+    for m in months:
+        stepwise.merge_month(raw.where(export_month() == F.lit(m)), m)
+    at_once = DocumentTable(spark, f"{scratch}/at_once")
+    at_once.merge_months(raw.withColumn("merge_month", export_month())
+                         .where(F.col("merge_month").isin(months)))
+    assert sorted(map(tuple, stepwise.table().collect())) == sorted(map(tuple, at_once.table().collect()))
+    assert stepwise.quarantine().count() == at_once.quarantine().count()
