@@ -21,16 +21,35 @@ def first_non_null(value: str, order: str = "line_seq"):
 
 
 def order_rollup_by(lines: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
-    """``order_rollup`` grouped by order and further keys."""
-    return (lines.where(F.col("order_id").isNotNull())
-            .groupBy(*extra_keys, "order_id")
-            .agg(X.to_money(F.coalesce(F.sum(X.line_amount("qty", "billing_price")), F.lit(0)))
-                 .alias("marketplace_amount"),
-                 X.to_money(F.coalesce(F.sum("points"), F.lit(0))).alias("points"),
-                 first_non_null("offer_status").alias("order_status"),
-                 first_non_null("bank_order_id").alias("bank_order_id"),
-                 first_non_null("bank_order_date").alias("bank_order_date"),
-                 F.count(F.lit(1)).alias("n_lines")))
+    """``order_rollup`` grouped by order and further keys.
+
+    The status text is carried through the aggregation as a 64-bit hash, so
+    every aggregation buffer is fixed-width and Spark plans a hash
+    aggregation instead of sorting every partition.  The text comes back
+    through the distinct (hash, text) pairs, a table the size of the status
+    vocabulary; two texts sharing a hash stop the job rather than mix up.
+    """
+    keys = [*extra_keys, "order_id"]
+    status = F.col("offer_status")
+    coded = (lines.where(F.col("order_id").isNotNull())
+             .withColumn("_status_code", F.when(status.isNotNull(), F.xxhash64(status))))
+    rolled = (coded.groupBy(*keys)
+              .agg(X.to_money(F.coalesce(F.sum(X.line_amount("qty", "billing_price")), F.lit(0)))
+                   .alias("marketplace_amount"),
+                   X.to_money(F.coalesce(F.sum("points"), F.lit(0))).alias("points"),
+                   first_non_null("_status_code").alias("_status_code"),
+                   first_non_null("bank_order_id").alias("bank_order_id"),
+                   first_non_null("bank_order_date").alias("bank_order_date"),
+                   F.count(F.lit(1)).alias("n_lines")))
+    names = (coded.where(status.isNotNull()).select("_status_code", "offer_status").distinct()
+             .groupBy("_status_code")
+             .agg(F.count(F.lit(1)).alias("_texts"), F.first("offer_status").alias("_text"))
+             .select("_status_code",
+                     F.when(F.col("_texts") > 1, F.raise_error(F.lit("status hash collision")))
+                     .otherwise(F.col("_text")).alias("order_status")))
+    return (rolled.join(names, "_status_code", "left")
+            .select(*keys, "marketplace_amount", "points", "order_status", "bank_order_id",
+                    "bank_order_date", "n_lines"))
 
 
 def order_rollup(lines: DataFrame) -> DataFrame:
