@@ -148,3 +148,11 @@ def import_saved_report(spark: SparkSession, source_dir: str, out_dir: str | Non
     saved_sheet.import_documents(cells).write.parquet(f"{out}/docs")
     saved_sheet.import_entries(cells).write.parquet(f"{out}/entries")
     return spark.read.parquet(f"{out}/entries")
+
+
+def batch_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payout batches given more than one bank date by the order lines."""
+    inp = Inputs(spark, source_dir)
+    lines = inp.lines()
+    rows = inp.erp_docs().withColumn("run_no", F.lit(1))
+    return A.batch_date_conflicts(lines, B.discover_bank_batches(rows, O.order_rollup(lines)))

@@ -100,3 +100,10 @@ def monthly_points_booked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loyalty points per report month, summed over documents."""
     inp = Inputs(spark, source_dir)
     return L.monthly_points_booked(first_documents(inp), O.order_rollup(inp.lines()))
+
+
+def document_payment_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The netting rows behind each first-run document's accruals and returns."""
+    inp = Inputs(spark, source_dir)
+    plan, _ = _run_parts(inp)
+    return L.document_payment_trace(first_documents(inp), inp.settlements(), plan.booked)

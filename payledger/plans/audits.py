@@ -246,3 +246,21 @@ def late_settlement_files(settlements: DataFrame, late_after_days: int = 30) ->
     return (late.groupBy("bank_order_id")
             .agg(F.count(F.lit(1)).alias("n_late"), _money_sum("amount").alias("late_amount"),
                  F.max(F.floor(delay / DAY_SECONDS)).cast("int").alias("max_delay_days")))
+
+
+def batch_date_conflicts(lines: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Payout batches whose order lines give more than one bank date.
+
+    A batch is dated by its first document row, so a conflicting date can
+    move its money into another settlement period.  The set of dates per
+    batch is bounded by the handful of dates a batch is ever given.
+    """
+    per_batch = (lines.where(F.col("bank_order_id").isNotNull())
+                 .groupBy("bank_order_id")
+                 .agg(F.sort_array(F.collect_set("bank_order_date")).alias("dates"),
+                      F.count(F.lit(1)).alias("n_lines"))
+                 .where(F.size("dates") >= 2))
+    return (per_batch.join(discovered.select("bank_order_id",
+                                             F.col("bank_order_date").alias("discovered_date")),
+                           "bank_order_id", "left")
+            .select("bank_order_id", "dates", "n_lines", "discovered_date"))

@@ -177,3 +177,19 @@ def monthly_points_booked(docs: DataFrame, rollup: DataFrame) -> DataFrame:
             .agg(X.to_money(F.sum(p)).alias("points"),
                  F.count(F.lit(1)).alias("n_docs"),
                  F.count_if(p != 0).alias("docs_with_points")))
+
+
+def document_payment_trace(docs: DataFrame, settlements: DataFrame, booked: DataFrame) -> DataFrame:
+    """Every netting row behind each document's booked accruals and returns.
+
+    Documents join the booked batches' rows of their order, so the rows of
+    one document add up to its accrual and return entries.  A very common
+    order is a skewed join key; AQE splits such partitions.
+    """
+    rows = (settlements.where(F.col("order_id").isNotNull() & F.col("kind").isNotNull())
+            .join(booked.select("bank_order_id", F.col("settlement_period").alias("period")),
+                  "bank_order_id"))
+    return (docs.where(F.col("order_id").isNotNull()).select("doc_no", "order_id")
+            .join(rows, "order_id")
+            .select("doc_no", "order_id", "bank_order_id", "period", "kind", "transaction_type",
+                    "amount", "transaction_ts"))

@@ -106,3 +106,14 @@ def test_sum_policy_equals_first_run_with_one_batch_per_period(spark, scratch):
     assert sorted(map(tuple, a.docs.select(*R.DOC_COLUMNS).collect())) == \
         sorted(map(tuple, b.docs.select(*R.DOC_COLUMNS).collect()))
     assert by_doc(b.docs)["D1"].total_settled == Decimal("175.00")
+
+
+def test_payment_trace_adds_up_to_booked_entries(spark, small_dir):
+    from payledger.jobs import reports
+    trace = (reports.document_payment_trace(spark, small_dir)
+             .groupBy("doc_no", "period", "kind").agg(F.sum("amount").alias("amount"))
+             .where(F.col("amount") != 0))
+    entries = core.document_entries(spark, small_dir).where(F.col("kind") != "points")
+    left = sorted((r.doc_no, r.period, r.kind, r.amount) for r in trace.collect())
+    right = sorted((r.doc_no, r.period, r.kind, r.amount) for r in entries.collect())
+    assert left == right
