@@ -65,10 +65,20 @@ class MonthlyInputs:
     """
     rollups: DataFrame
     sums: DataFrame
+    documents: DataFrame
 
     def rollup(self, month: dt.date) -> DataFrame:
         return self.rollups.where(F.col("window_month") == F.lit(month)).drop("window_month")
 
+    def docs(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Typed ERP rows of export months in [first, last], read by partition."""
+        cond = F.lit(True)
+        if first is not None:
+            cond = cond & (F.col("export_month") >= F.lit(first))
+        if last is not None:
+            cond = cond & (F.col("export_month") <= F.lit(last))
+        return self.documents.where(cond).drop("export_month")
+
 
 def prepare_months(store: LedgerStore, inp: Inputs, months: list[dt.date]) -> MonthlyInputs:
     """Write the window rollups of ``months`` and the settlement sums next to the ledger."""
@@ -77,7 +87,9 @@ def prepare_months(store: LedgerStore, inp: Inputs, months: list[dt.date]) -> Mo
     (O.window_rollups(inp.lines_raw(ingest.LINE_COLUMNS), months)
      .write.partitionBy("window_month").parquet(rollups_path))
     sums = write_table(S.settlement_sums(inp.settlements()), f"{store.root}/_inputs/{tag}/settlement_sums")
-    return MonthlyInputs(inp.spark.read.parquet(rollups_path), sums)
+    docs_path = f"{store.root}/_inputs/{tag}/documents"
+    ingest.write_documents(inp.erp_docs(), docs_path)
+    return MonthlyInputs(inp.spark.read.parquet(rollups_path), sums, inp.spark.read.parquet(docs_path))
 
 
 def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataFrame,
@@ -106,9 +118,9 @@ def reconcile_incremental(spark: SparkSession, source_dir: str, out_dir: str | N
     inp = Inputs(spark, source_dir)
     store = _store(spark, "reconcile_incremental", out_dir)
     prepared = prepare_months(store, inp, [PRIOR_MONTH, NEXT_MONTH])
-    monthly_run(store, inp, PRIOR_MONTH, inp.erp_docs_of_months(last=PRIOR_MONTH), prepared=prepared)
-    ledger = monthly_run(store, inp, NEXT_MONTH,
-                         inp.erp_docs_of_months(first=NEXT_MONTH, last=NEXT_MONTH), prepared=prepared)
+    monthly_run(store, inp, PRIOR_MONTH, prepared.docs(last=PRIOR_MONTH), prepared=prepared)
+    ledger = monthly_run(store, inp, NEXT_MONTH, prepared.docs(NEXT_MONTH, NEXT_MONTH),
+                         prepared=prepared)
     return ledger.docs.select(*R.DOC_COLUMNS)
 
 
@@ -140,8 +152,7 @@ def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | Non
     prepared = prepare_months(store, inp, months) if months else None
     ledger = None
     for month in months:
-        ledger = monthly_run(store, inp, month, inp.erp_docs_of_months(first=month, last=month),
-                             prepared=prepared)
+        ledger = monthly_run(store, inp, month, prepared.docs(month, month), prepared=prepared)
     if ledger is None:
         return store.latest_or_empty().docs.select(*R.DOC_COLUMNS)
     return ledger.docs.select(*R.DOC_COLUMNS)
@@ -186,6 +197,7 @@ def ledger_migration_diff(spark: SparkSession, source_dir: str) -> DataFrame:
                .where(F.col("p").isNotNull()).select("p.period").distinct())
     recomputed = (first_run_ledger(inp).entries.where(money)
                   .join(saved_docs, "doc_no", "left_semi")
+                  # The sheet's periods are its columns: a short list.
                   .join(F.broadcast(periods), "period", "left_semi")
                   .select("doc_no", "period", "kind", F.col("amount").alias("recomputed_amount")))
     both = saved.join(recomputed, ["doc_no", "period", "kind"], "full_outer")

@@ -124,6 +124,7 @@ def period_pivot(docs: DataFrame, entries: DataFrame, months: list[dt.date]) ->
 def batch_booking_summary(booked: DataFrame, settlements: DataFrame, docs: DataFrame,
                           entries: DataFrame) -> DataFrame:
     """Per booked batch: what it paid, what the ledger books for its period, unbooked orders."""
+    # One booked batch per settlement month: bounded by the calendar.
     batch_rows = (settlements.where(F.col("order_id").isNotNull())
                   .join(F.broadcast(booked.select("bank_order_id")), "bank_order_id"))
     paid = (batch_rows.groupBy("bank_order_id")
@@ -157,7 +158,7 @@ def multi_batch_period_loss(discovered: DataFrame, choice: DataFrame, settlement
                .where(F.col("bank_order_id") != F.col("chosen_batch"))
                .select("bank_order_id", "settlement_period"))
     lost = (settlements.where(F.col("order_id").isNotNull() & F.col("kind").isNotNull())
-            .join(F.broadcast(ignored), "bank_order_id")
+            .join(ignored, "bank_order_id")
             .join(doc_orders, "order_id", "left_semi")
             .groupBy("settlement_period").agg(F.sum("amount").alias("_lost")))
     return (multi.select("settlement_period", F.col("bank_order_id").alias("chosen_batch"),

@@ -129,6 +129,7 @@ def verdict_updates(spark: SparkSession, landing: str, docs: DataFrame, booked:
         table.upsert(judged(base, F.lit(0)), -1)
     rows = (ingest.settlements(read_landing(spark, landing))
             .where(F.col("order_id").isNotNull() & F.col("kind").isNotNull())
+            # One booked batch per settlement month: bounded by the calendar.
             .join(F.broadcast(booked.select("bank_order_id")), "bank_order_id"))
     settled = rows.groupBy("order_id").agg(F.sum("amount").alias("settled"))
 
