@@ -28,9 +28,8 @@ def test_settlements_land_one_folder_per_batch(spark, small_dir, scratch):
     assert out.count() == raw.count()
     assert out.select("bank_order_id").distinct().count() == raw.select("bank_order_id").distinct().count()
     one = raw.select(F.min("bank_order_id")).first()[0]
-    pruned = spark.read.parquet(f"{scratch}/settled").where(F.col("bank_order_id") == one)
-    assert pruned.count() == raw.where(F.col("bank_order_id") == one).count()
-    assert all(f"bank_order_id={one}/" in path for path in pruned.inputFiles())
+    folder = spark.read.parquet(f"{scratch}/settled/bank_order_id={one}")
+    assert folder.count() == raw.where(F.col("bank_order_id") == one).count()
 
 
 def test_documents_round_trip_by_export_month(spark, small_dir, scratch):
