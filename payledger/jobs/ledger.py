@@ -94,13 +94,15 @@ def prepare_months(store: LedgerStore, inp: Inputs, months: list[dt.date]) -> Mo
 
 def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataFrame,
                 settlements: DataFrame | None = None,
-                prepared: MonthlyInputs | None = None) -> R.Ledger:
-    """One monthly run on the store's latest complete ledger.
+                prepared: MonthlyInputs | None = None,
+                prior: R.Ledger | None = None) -> R.Ledger:
+    """One monthly run on the store's latest complete ledger (or on ``prior``).
 
     Fetches the two main shops' lines of the trailing three months up to the
     month's last day, books that month's points and commits a new run.
     """
-    prior = store.latest_or_empty()
+    if prior is None:
+        prior = store.latest_or_empty()
     as_of = month_end(month)
     params = R.RunParams(points_month=month.month, as_of=as_of, run_no=prior.run_no + 1)
     if prepared is not None:
@@ -144,15 +146,32 @@ def export_months(inp: Inputs) -> list[dt.date]:
     return [r.m for r in rows]
 
 
+def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of every calendar month from ``first`` through ``last``."""
+    months, m = [], first.replace(day=1)
+    while m <= last:
+        months.append(m)
+        m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return months
+
+
 def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply every monthly export in month order, persisting the ledger after each."""
+    """Apply every monthly export in month order, persisting the ledger after each.
+
+    Every calendar month from the first export month to the last gets a
+    run, including a month without an export, which still refreshes orders
+    and periods.  The loop hands each run the ledger the previous one
+    committed.
+    """
     inp = Inputs(spark, source_dir)
     store = _store(spark, "replay_monthly_runs", out_dir)
-    months = export_months(inp)
+    present = export_months(inp)
+    months = month_range(present[0], present[-1]) if present else []
     prepared = prepare_months(store, inp, months) if months else None
     ledger = None
     for month in months:
-        ledger = monthly_run(store, inp, month, prepared.docs(month, month), prepared=prepared)
+        ledger = monthly_run(store, inp, month, prepared.docs(month, month), prepared=prepared,
+                             prior=ledger)
     if ledger is None:
         return store.latest_or_empty().docs.select(*R.DOC_COLUMNS)
     return ledger.docs.select(*R.DOC_COLUMNS)

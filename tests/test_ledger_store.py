@@ -102,3 +102,22 @@ def test_merging_a_backlog_at_once_equals_month_by_month(spark, small_dir, scrat
                          .where(F.col("merge_month").isin(months)))
     assert sorted(map(tuple, stepwise.table().collect())) == sorted(map(tuple, at_once.table().collect()))
     assert stepwise.quarantine().count() == at_once.quarantine().count()
+
+
+def test_replay_of_two_months_equals_the_incremental_run(spark, small_dir, scratch):
+    from payledger.sources.ingest import export_month
+    folder = f"{scratch}/two_months"
+    for name in ["offer_transactions", "settlement_transactions", "author_roles",
+                 "report_manifest", "saved_report_cells"]:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    erp = spark.read.parquet(f"{small_dir}/erp_exports.parquet")
+    (erp.where(export_month().isin(dt.date(2025, 5, 1), dt.date(2025, 6, 1)))
+     .write.parquet(f"{folder}/erp_exports.parquet"))
+    replayed = rows(ledger.replay_monthly_runs(spark, folder, out_dir=f"{scratch}/replay"))
+    incremental = rows(ledger.reconcile_incremental(spark, folder, out_dir=f"{scratch}/incr"))
+    assert replayed == incremental
+
+
+def test_month_range_covers_every_calendar_month():
+    assert ledger.month_range(dt.date(2024, 11, 1), dt.date(2025, 2, 1)) == [
+        dt.date(2024, 11, 1), dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
