@@ -117,3 +117,17 @@ def test_payment_trace_adds_up_to_booked_entries(spark, small_dir):
     left = sorted((r.doc_no, r.period, r.kind, r.amount) for r in trace.collect())
     right = sorted((r.doc_no, r.period, r.kind, r.amount) for r in entries.collect())
     assert left == right
+
+
+def test_unparseable_document_date_fails_the_run(spark, scratch):
+    import pytest
+    tables = B.golden_tables()
+    schema, erp = tables["erp_exports"]
+    # A made-up export row whose date text is not a day-first time.
+    tables["erp_exports"] = (schema, erp + [B.erp_row("BAD", "2025-04-31 10:00", 2, "1.00", B.CLERK,
+                                                      "2025-04", 99)])
+    folder = B.write(spark, f"{scratch}/tables", tables)
+    with pytest.raises(Exception):
+        ledger.reconcile_first_run(spark, folder, out_dir=f"{scratch}/ledger")
+    from payledger.sources.ledger_store import LedgerStore
+    assert LedgerStore(spark, f"{scratch}/ledger").latest() is None
