@@ -131,3 +131,13 @@ def test_unparseable_document_date_fails_the_run(spark, scratch):
         ledger.reconcile_first_run(spark, folder, out_dir=f"{scratch}/ledger")
     from payledger.sources.ledger_store import LedgerStore
     assert LedgerStore(spark, f"{scratch}/ledger").latest() is None
+
+
+def test_reports_read_the_committed_ledger_the_same_way(spark, small_dir, scratch):
+    from payledger.jobs import reports
+    ledger.reconcile_first_run(spark, small_dir, out_dir=f"{scratch}/ledger")
+    for job in (reports.verdict_counts_by_month, reports.superseded_documents, reports.period_pivot,
+                reports.top_underpaid_orders):
+        fresh = sorted(map(tuple, job(spark, small_dir).collect()))
+        stored = sorted(map(tuple, job(spark, small_dir, ledger_dir=f"{scratch}/ledger").collect()))
+        assert fresh == stored
