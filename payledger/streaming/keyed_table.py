@@ -31,6 +31,12 @@ class KeyedTable:
         except AnalysisException:
             return None
 
+    @staticmethod
+    def _newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+        newest = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
+        return (versions.withColumn("_rank", F.row_number().over(newest))
+                .where(F.col("_rank") == 1).drop("_rank", EPOCH))
+
     def current(self, before_epoch: int | None = None) -> DataFrame | None:
         """Newest version of every key, optionally only from epochs before one."""
         versions = self._versions()
@@ -38,15 +44,20 @@ class KeyedTable:
             return None
         if before_epoch is not None:
             versions = versions.where(F.col(EPOCH) < before_epoch)
-        newest = Window.partitionBy(*self.keys).orderBy(F.col(EPOCH).desc())
-        return (versions.withColumn("_rank", F.row_number().over(newest))
-                .where(F.col("_rank") == 1).drop("_rank", EPOCH))
+        return self._newest(versions, self.keys)
 
     def current_for(self, keys: DataFrame, before_epoch: int) -> DataFrame | None:
-        """Newest versions (before an epoch) of the given keys only."""
-        cur = self.current(before_epoch)
-        return None if cur is None else cur.join(keys.select(*self.keys).distinct(), self.keys,
-                                                  "left_semi")
+        """Newest versions (before an epoch) of the given keys only.
+
+        The keys are applied before the newest-version window, so a
+        micro-batch reads and ranks only the versions of the keys it touched.
+        """
+        versions = self._versions()
+        if versions is None:
+            return None
+        touched = (versions.where(F.col(EPOCH) < before_epoch)
+                   .join(keys.select(*self.keys).distinct(), self.keys, "left_semi"))
+        return self._newest(touched, self.keys)
 
     def upsert(self, rows: DataFrame, epoch: int) -> None:
         (rows.withColumn(EPOCH, F.lit(epoch))
