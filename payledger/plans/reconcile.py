@@ -43,6 +43,8 @@ DOC_COLUMNS = ["doc_no", "doc_ts", "report_month", "order_id", "erp_amount",
                "marketplace_amount", "order_status", "total_settled", "verdict", "author"]
 STATE_COLUMNS = DOC_COLUMNS + ["comment", "run_no", "row_seq", "export_file"]
 ENTRY_COLUMNS = ["doc_no", "period", "kind", "amount"]
+# Largest number of booked payout batches that is broadcast into the settlements join.
+MAX_BROADCAST_BATCHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -195,6 +197,10 @@ def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame | No
         rollup = write_table(O.order_rollup(lines), f"{run_dir}/_stage/rollup")
     docs = write_table(refreshed_documents(rows, rollup, roles), f"{run_dir}/_stage/docs")
     booked = booked_batches(rows, rollup, params.policy)
+    if params.policy == POLICY_SUM:
+        # Every discovered batch: written once, then broadcast if its size allows.
+        booked = J.broadcast_if_bounded(write_table(booked, f"{run_dir}/_stage/booked"),
+                                        MAX_BROADCAST_BATCHES)
     entries = merged_entries(prior, new_entries(docs, settlements, booked, params),
                              touched_periods(booked, params))
     entries = write_table(entries, f"{run_dir}/entries")
