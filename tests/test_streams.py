@@ -76,3 +76,30 @@ def test_order_fields_take_the_latest_non_null_values(spark, scratch):
         5: (Decimal("12.00"), "RETURNED", 71, dt.date(2025, 2, 10), dt.date(2025, 2, 1)),
         6: (Decimal("40.00"), "DELIVERED", 72, dt.date(2025, 4, 10), dt.date(2025, 3, 1)),
     }
+
+
+def test_streamed_verdicts_end_where_the_first_run_does(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from payledger.jobs import core, ledger
+    from payledger.jobs.inputs import Inputs
+    from payledger.plans import reconcile as R
+
+    folder = B.write(spark, f"{scratch}/tables", B.golden_tables())
+    inp = Inputs(spark, folder)
+    plan = R.plan_run(R.empty_ledger(spark), inp.erp_docs(), inp.lines(), inp.roles(), core.FIRST_RUN)
+    docs = (R.refreshed_documents(plan.rows, plan.rollup, inp.roles())
+            .withColumn("booked_points", F.when(F.col("report_month") == core.FIRST_RUN.points_month,
+                                                F.col("order_points"))))
+    docs.write.parquet(f"{scratch}/docs")
+    plan.booked.write.parquet(f"{scratch}/booked")
+    money = spark.read.parquet(f"{folder}/settlement_transactions.parquet")
+    landing = f"{scratch}/landing"
+    for half in (money.where(F.col("bank_order_id") == 101), money.where(F.col("bank_order_id") != 101)):
+        half.coalesce(1).write.mode("append").parquet(landing)
+        table = SS.verdict_updates(spark, landing, spark.read.parquet(f"{scratch}/docs"),
+                                   spark.read.parquet(f"{scratch}/booked"), f"{scratch}/t", f"{scratch}/cp")
+    streamed = {r.doc_no: (r.total_settled, r.verdict, r.order_status) for r in table.table().collect()}
+    batch = {r.doc_no: (r.total_settled, r.verdict, r.order_status)
+             for r in ledger.reconcile_first_run(spark, folder, out_dir=f"{scratch}/ledger").collect()}
+    assert streamed == batch
