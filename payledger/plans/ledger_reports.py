@@ -96,17 +96,20 @@ def unpaid_document_aging(docs: DataFrame, as_of: dt.date) -> DataFrame:
 def audit_sample(docs: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each document drawn with probability ``fraction``; at least one per verdict.
 
-    The draw is a hash of (seed, doc_no), so it is the same for the same
-    seed whatever the partitioning.  The document with the smallest draw of
-    each verdict is always kept, which only adds a row where a verdict drew
-    none.
+    The draw is a 53-bit hash of (seed, doc_no) scaled to [0, 1), so it is
+    the same for the same seed whatever the partitioning.  The document with
+    the smallest draw of each verdict is always kept, which only adds a row
+    where a verdict drew none.  The smallest draw per verdict is a hash
+    aggregation over four groups.
     """
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_no"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
+    bits = 53
+    u = (F.xxhash64(F.lit(seed), "doc_no").bitwiseAND(F.lit((1 << bits) - 1))
+         / F.lit(float(1 << bits)))
     scored = docs.withColumn("_u", u)
-    floor = (scored.groupBy("verdict").agg(F.min_by("doc_no", "_u").alias("_floor_doc")))
+    floor = scored.groupBy("verdict").agg(F.min("_u").alias("_floor"))
     # One row per verdict value: four texts, safe to broadcast.
     return (scored.join(F.broadcast(floor), "verdict", "left")
-            .where((F.col("_u") < fraction) | (F.col("doc_no") == F.col("_floor_doc")))
+            .where((F.col("_u") < fraction) | (F.col("_u") == F.col("_floor")))
             .select("doc_no", "verdict", "order_id", "marketplace_amount", "total_settled"))
 
 
