@@ -141,3 +141,26 @@ def test_reports_read_the_committed_ledger_the_same_way(spark, small_dir, scratc
         fresh = sorted(map(tuple, job(spark, small_dir).collect()))
         stored = sorted(map(tuple, job(spark, small_dir, ledger_dir=f"{scratch}/ledger").collect()))
         assert fresh == stored
+
+
+def test_manifest_extension_keeps_known_ids_and_adds_pending_batches(spark, scratch):
+    tables = B.golden_tables()
+    schema, _ = tables["report_manifest"]
+    # Only batch 100 was ever requested.
+    tables["report_manifest"] = (schema, [(100, "r-100", dt.datetime(2025, 6, 1))])
+    folder = B.write(spark, f"{scratch}/tables", tables)
+    resolved = {r.bank_order_id: (r.report_id, r.pending, r.request_id, r.request_date)
+                for r in core.resolve_batch_reports(spark, folder, out_dir=f"{scratch}/out").collect()}
+    assert resolved == {100: ("r-100", False, "100", "2025-05-10T00:00:00Z"),
+                        101: (None, True, "101", "2025-05-25T00:00:00Z")}
+    manifest = {r.bank_order_id: r.report_id for r in spark.read.parquet(f"{scratch}/out/manifest").collect()}
+    assert manifest == {100: "r-100", 101: None}
+
+
+def test_published_sheet_is_csv_with_headers_in_order(spark, small_dir, scratch):
+    out = f"{scratch}/report"
+    sheet = ledger.publish_ledger_report(spark, small_dir, out_dir=out)
+    back = spark.read.option("header", True).csv(f"{out}/sheet")
+    assert back.columns == sheet.columns
+    assert back.columns[:7] == V.BASE_HEADERS and back.columns[-3:] == V.SUMMARY_HEADERS
+    assert back.count() == sheet.count()
