@@ -2,19 +2,24 @@
 
     python -m payledger list
     python -m payledger <job> <source_dir> [--out <folder>] [--show N]
+    python -m payledger monthly <source_dir> --ledger <folder> --month YYYY-MM
 
 The result is written as Parquet to ``--out`` when given; otherwise its
-first rows are printed.
+first rows are printed.  ``monthly`` runs one month on the latest complete
+ledger in ``--ledger`` and commits a new one; rerunning it after a stop is
+safe.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from payledger.jobs import audits, core, ledger, models, monitoring, reports
 from payledger.session import build_session
+from payledger.sources.ledger_store import LedgerStore
 
 MODULES = [core, ledger, reports, audits, monitoring, models]
 
@@ -37,7 +42,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--ledger")
+    parser.add_argument("--month")
     args = parser.parse_args(argv)
+    if args.job == "monthly":
+        if not (args.source_dir and args.ledger and args.month):
+            parser.error("monthly needs source_dir, --ledger and --month")
+        month = dt.datetime.strptime(args.month, "%Y-%m").date()
+        spark = build_session()
+        docs = ledger.continue_ledger(spark, args.source_dir, LedgerStore(spark, args.ledger), month)
+        docs.show(args.show, truncate=False)
+        return 0
     available = jobs()
     if args.job == "list":
         for name in sorted(available):
