@@ -46,17 +46,20 @@ class KeyedTable:
             versions = versions.where(F.col(EPOCH) < before_epoch)
         return self._newest(versions, self.keys)
 
-    def current_for(self, keys: DataFrame, before_epoch: int) -> DataFrame | None:
+    def current_for(self, keys: DataFrame, before_epoch: int,
+                    on: Sequence[str] | None = None) -> DataFrame | None:
         """Newest versions (before an epoch) of the given keys only.
 
-        The keys are applied before the newest-version window, so a
-        micro-batch reads and ranks only the versions of the keys it touched.
+        ``on`` may name a leading part of the key (all of it by default).  The
+        keys are applied before the newest-version window, so a micro-batch
+        reads and ranks only the versions of the keys it touched.
         """
         versions = self._versions()
         if versions is None:
             return None
+        match = list(on) if on else self.keys
         touched = (versions.where(F.col(EPOCH) < before_epoch)
-                   .join(keys.select(*self.keys).distinct(), self.keys, "left_semi"))
+                   .join(keys.select(*match).distinct(), match, "left_semi"))
         return self._newest(touched, self.keys)
 
     def upsert(self, rows: DataFrame, epoch: int) -> None:

@@ -73,33 +73,55 @@ def distinct_transactions(spark: SparkSession, landing: str, sink: str, checkpoi
 def batch_arrivals(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> KeyedTable:
     """How each payout batch's rows arrive: first, last, rows, and rows over 7 days late.
 
-    Reports land in loaded_at order, so a batch's first arrival is known
-    when its first rows land; later rows are late when they land more than
-    seven days after it.
+    Exact whatever the arrival order.  Besides the per-batch totals, a second
+    keyed table counts the batch's rows per landing second inside its first
+    week (at most 604,800 keys per batch).  When rows land that are earlier
+    than the batch's first arrival, the week moves back, and the rows that
+    fall out of it are counted from that table and become late.
     """
     table = KeyedTable(spark, table_path, ["bank_order_id"])
+    window = KeyedTable(spark, f"{table_path}_first_week", ["bank_order_id", "loaded_at"])
     rows = read_landing(spark, landing).select("bank_order_id", "loaded_at")
+    empty_summary = ("bank_order_id bigint, first_loaded_at timestamp_ntz, "
+                     "last_loaded_at timestamp_ntz, n_rows bigint, late_rows bigint")
+    empty_window = "bank_order_id bigint, loaded_at timestamp_ntz, n bigint"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        seen = (batch.groupBy("bank_order_id")
-                .agg(F.min("loaded_at").alias("b_first"), F.max("loaded_at").alias("b_last")))
+        seconds = batch.groupBy("bank_order_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+        seen = (seconds.groupBy("bank_order_id")
+                .agg(F.min("loaded_at").alias("b_first"), F.max("loaded_at").alias("b_last"),
+                     F.sum("n").alias("b_rows")))
         stored = table.current_for(seen, epoch)
         if stored is None:
-            stored = spark.createDataFrame([], "bank_order_id bigint, first_loaded_at timestamp_ntz, "
-                                               "last_loaded_at timestamp_ntz, n_rows bigint, "
-                                               "late_rows bigint")
+            stored = spark.createDataFrame([], empty_summary)
+        kept = window.current_for(seen, epoch, on=["bank_order_id"])
+        if kept is None:
+            kept = spark.createDataFrame([], empty_window)
         firsts = (seen.join(stored, "bank_order_id", "left")
-                  .withColumn("first", F.least("first_loaded_at", "b_first")))
-        late = F.timestamp_diff("SECOND", F.col("first"), F.col("loaded_at")) > LATE_SECONDS
-        counted = (batch.join(firsts.select("bank_order_id", "first"), "bank_order_id")
-                   .groupBy("bank_order_id")
-                   .agg(F.count(F.lit(1)).alias("b_rows"), F.count_if(late).alias("b_late")))
-        new = (firsts.join(counted, "bank_order_id")
-               .select("bank_order_id", F.col("first").alias("first_loaded_at"),
-                       F.greatest("last_loaded_at", "b_last").alias("last_loaded_at"),
-                       (F.coalesce("n_rows", F.lit(0)) + F.col("b_rows")).alias("n_rows"),
-                       (F.coalesce("late_rows", F.lit(0)) + F.col("b_late")).alias("late_rows")))
-        table.upsert(new, epoch)
+                  .withColumn("first", F.least("first_loaded_at", "b_first"))
+                  .withColumn("limit", F.col("first") + F.expr(f"INTERVAL {LATE_SECONDS} SECONDS")))
+        bounds = firsts.select("bank_order_id", "limit")
+        late = F.col("loaded_at") > F.col("limit")
+        # New rows beyond the (possibly moved) first week.
+        new_late = (seconds.join(bounds, "bank_order_id").where(late)
+                    .groupBy("bank_order_id").agg(F.sum("n").alias("b_late")))
+        # Stored first-week rows that the moved week no longer covers.
+        dropped = (kept.where(F.col("n") > 0).join(bounds, "bank_order_id").where(late)
+                   .groupBy("bank_order_id").agg(F.sum("n").alias("dropped")))
+        summary = (firsts.join(new_late, "bank_order_id", "left").join(dropped, "bank_order_id", "left")
+                   .select("bank_order_id", F.col("first").alias("first_loaded_at"),
+                           F.greatest("last_loaded_at", "b_last").alias("last_loaded_at"),
+                           (F.coalesce("n_rows", F.lit(0)) + F.col("b_rows")).alias("n_rows"),
+                           (F.coalesce("late_rows", F.lit(0)) + F.coalesce("b_late", F.lit(0))
+                            + F.coalesce("dropped", F.lit(0))).alias("late_rows")))
+        # First-week counts after the batch: stored plus new, and zero for seconds now outside.
+        counts = (kept.unionByName(seconds)
+                  .groupBy("bank_order_id", "loaded_at").agg(F.sum("n").alias("n"))
+                  .join(bounds, "bank_order_id")
+                  .select("bank_order_id", "loaded_at",
+                          F.when(late, F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("n")))
+        window.upsert(counts, epoch)
+        table.upsert(summary, epoch)
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint)
     return table

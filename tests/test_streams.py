@@ -103,3 +103,18 @@ def test_streamed_verdicts_end_where_the_first_run_does(spark, scratch):
     batch = {r.doc_no: (r.total_settled, r.verdict, r.order_status)
              for r in ledger.reconcile_first_run(spark, folder, out_dir=f"{scratch}/ledger").collect()}
     assert streamed == batch
+
+
+def test_batch_arrivals_are_exact_when_rows_land_out_of_order(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Made-up rows of one batch: a later file first, then rows that move its first arrival back.
+    later = [B.settled(9, B.ACCRUALS, 1, "buyer_payment", "1.00", ts(3), ts(3, 10)),
+             B.settled(9, B.ACCRUALS, 2, "buyer_payment", "1.00", ts(3), ts(3, 12))]
+    earlier = [B.settled(9, B.ACCRUALS, 3, "buyer_payment", "1.00", ts(3), ts(3, 1)),
+               B.settled(9, B.ACCRUALS, 4, "buyer_payment", "1.00", ts(3), ts(3, 2))]
+    for rows in (later, earlier):
+        spark.createDataFrame(rows, B.SETTLED).coalesce(1).write.mode("append").parquet(landing)
+        table = SS.batch_arrivals(spark, landing, f"{scratch}/t", f"{scratch}/cp")
+    got = [tuple(r) for r in table.table().collect()]
+    # First arrival 1 March: the rows of 10 and 12 March are over seven days late.
+    assert got == [(9, ts(3, 1), ts(3, 12), 4, 2)]
