@@ -20,7 +20,7 @@ from payledger.operators import orders as O
 from payledger.plans import ledger_reports as L
 from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
-from payledger.sources.ledger_store import LedgerStore
+from payledger.sources.ledger_store import LedgerStore, empty_ledger
 
 # The quarter the period pivot spreads out: April to June 2025.
 PIVOT_MONTHS = [dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 6, 1)]
@@ -96,7 +96,8 @@ def period_pivot(spark: SparkSession, source_dir: str, ledger_dir: str | None =
 
 
 def _run_parts(inp: Inputs):
-    plan = R.plan_run(R.empty_ledger(inp.spark), inp.erp_docs(), inp.lines(), inp.roles(), FIRST_RUN)
+    """The first run's plan (rows, rollup, booked batches) and its discovered batches."""
+    plan = R.plan_run(empty_ledger(inp.spark), inp.erp_docs(), inp.lines(), inp.roles(), FIRST_RUN)
     discovered = B.discover_bank_batches(plan.rows, plan.rollup)
     return plan, discovered
 
