@@ -118,3 +118,12 @@ def test_batch_arrivals_are_exact_when_rows_land_out_of_order(spark, scratch):
     got = [tuple(r) for r in table.table().collect()]
     # First arrival 1 March: the rows of 10 and 12 March are over seven days late.
     assert got == [(9, ts(3, 1), ts(3, 12), 4, 2)]
+
+
+def test_restarting_a_finished_stream_changes_nothing(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, [1, 2, 3])
+    first = SS.order_settled_totals(spark, landing, f"{scratch}/t", f"{scratch}/cp").table()
+    before = sorted(map(tuple, first.collect()))
+    again = SS.order_settled_totals(spark, landing, f"{scratch}/t", f"{scratch}/cp").table()
+    assert sorted(map(tuple, again.collect())) == before
