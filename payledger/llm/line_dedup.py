@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm.repeats import contained, repeated_filter
+from payledger.llm.staging import staged
 from payledger.session import shared_dir
 
 MIN_DOCS = 10
@@ -71,9 +72,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
 
     lines = (docs.select("doc_id", F.explode(suspects("text")).alias("found"))
              .select("doc_id", "found.digest", "found.line").checkpoint())
-    first = F.min(F.struct("doc_id", "line")) if keep_first else F.lit(None)
-    repeated = (lines.groupBy("digest").agg(F.count("*").alias("n_docs"), first.alias("first"))
-                .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    first = F.min(F.struct("doc_id", "line")) if keep_first else F.lit(None).cast("int")
+    # Written, so that joining it to a line that a third of all documents hold is broadcast or split.
+    repeated = staged(lines.groupBy("digest").agg(F.count("*").alias("n_docs"), first.alias("first"))
+                      .where(F.col("n_docs") >= min_docs).drop("n_docs"), "repeated_lines")
     stays = (F.when(F.col("first.doc_id").eqNullSafe(F.col("doc_id")), F.col("first.line"))
              if keep_first else F.lit(None).cast("int"))
     drops = (lines.join(repeated, "digest").groupBy(F.col("doc_id").alias("_drop_id"))
