@@ -10,6 +10,8 @@ pairs within a group aren't all compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,7 +25,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 ORDERS = 2
 #: Cells of the frequency table that orders shingles.  Any values give right results.
-FREQUENCY_CELLS = 1 << 20
+FREQUENCY_CELLS = 1 << 24
 ID_FILTER_BITS = 1 << 26
 
 
@@ -38,44 +40,68 @@ def _prefixes(shingles: np.ndarray, classes: np.ndarray, min_percent: int) -> li
         return [shingles] * ORDERS
     length = len(shingles) - -(-min_percent * len(shingles) // 100) + 1
     cells = (shingles >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)).astype(np.int64)
-    ranks = classes[cells] << np.uint64(58)
+    ranks = classes[cells].astype(np.uint64) << np.uint64(58)
     return [np.partition(ranks | (arrays.mix(shingles, order + 1) >> np.uint64(6)), length - 1)[:length]
             for order in range(ORDERS)]
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """Pairs of nodes whose sets are similar enough.  Only the sets of these nodes are built."""
-    needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                    .join(nodes.select("node", "first_doc"), "node"), "join_nodes")
-    known = docs.sparkSession.sparkContext.broadcast(
-        repeats.membership_filter(needed.select("first_doc"), ID_FILTER_BITS))
-
-    @F.arrow_udf("struct<node: long, shingles: binary>")
-    def shingles_of(ids: pa.Array, texts: pa.Array) -> pa.Array:
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """The set's size, then a bitmap in which each shingle turns one bit over."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.concatenate([np.array([len(shingles)], np.int64).view(np.uint8), np.packbits(odd.astype(np.uint8))])
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
+    """False only if the sets differ too much: every bit that differs stands for a shingle that one of them lacks."""
+    both = int(x[:8].view(np.int64)[0] + y[:8].view(np.int64)[0])
+    x, y = sorted((x[8:], y[8:]), key=len)
+    bits = np.unpackbits(y).reshape(-1, 8 * len(x))
+    differing = int(np.count_nonzero(np.bitwise_xor.reduce(bits, axis=0) ^ np.unpackbits(x)))
+    return 100 * (both - differing) >= min_percent * (both + differing)
+
+
+def _are_similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
+    x, y = x.view(np.uint64), y.view(np.uint64)
+    both = len(x) + len(y)
+    shared = both - len(np.unique(np.concatenate([x, y])))
+    return 100 * shared >= min_percent * (both - shared)
+
+
+def _passing(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, name: str,
+             describe: Callable[[np.ndarray], np.ndarray], test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """Pairs of nodes whose descriptions pass a test.  Only the sets of these nodes are built."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("first_doc")
+    known = docs.sparkSession.sparkContext.broadcast(repeats.membership_filter(needed, ID_FILTER_BITS))
+
+    @F.arrow_udf("struct<node: long, found: binary>")
+    def described(ids: pa.Array, texts: pa.Array) -> pa.Array:
         wanted = repeats.contained(known.value, repeats.key_hashes(ids))
         found: list[dict | None] = [None] * len(ids)
         sets = arrays.shingle_sets(texts.filter(pa.array(wanted)), size)
         for row, shingles in zip(np.flatnonzero(wanted), sets, strict=True):
-            found[row] = {"node": _set_id(shingles), "shingles": shingles.tobytes()}
-        return pa.array(found, pa.struct([("node", pa.int64()), ("shingles", pa.binary())]))
-
-    sets = staged(docs.select("doc_id", shingles_of.asNondeterministic()(F.col("doc_id").cast("long"), "text").alias("s"))
-                  .where("s.node is not null").select(F.col("doc_id").alias("first_doc"), "s.node", "s.shingles")
-                  .join(needed, ["node", "first_doc"], "left_semi").drop("first_doc"), "join_sets")
+            if len(shingles):
+                found[row] = {"node": _set_id(shingles), "found": describe(shingles).tobytes()}
+        return pa.array(found, pa.struct([("node", pa.int64()), ("found", pa.binary())]))
 
     @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        result = []
-        for x, y in zip(left, right, strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = len(x) + len(y)
-            shared = both - len(np.unique(np.concatenate([x, y])))
-            result.append(100 * shared >= min_percent * (both - shared))
-        return pa.array(result, pa.bool_())
+    def passes(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([test(*(np.frombuffer(v.as_buffer(), np.uint8) for v in pair)) for pair in zip(left, right, strict=True)], pa.bool_())
 
-    return staged(pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                  .where(similar("x", "y")).select("a", "b").distinct(), "join_links")
+    sets = staged(docs.select(described.asNondeterministic()(F.col("doc_id").cast("long"), "text").alias("s"))
+                  .where("s.node is not null").select("s.*"), f"{name}_sets")
+    return staged(pairs.join(sets.select(F.col("node").alias("a"), F.col("found").alias("x")), "a")
+                  .join(sets.select(F.col("node").alias("b"), F.col("found").alias("y")), "b")
+                  .where(passes("x", "y")).select("a", "b").distinct(), name)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Pairs of nodes whose sets are similar enough: first by size, then by small bitmaps, then exactly."""
+    ends = [nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}")) for end in ("a", "b")]
+    near = staged(pairs.join(ends[0], "a").join(ends[1], "b")
+                  .where(100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")).select("a", "b"), "join_near")
+    likely = _passing(near, docs, nodes, size, "join_likely", _parity_bits, lambda x, y: _may_be_similar(x, y, min_percent))
+    return _passing(likely, docs, nodes, size, "join_links", lambda shingles: shingles, lambda x, y: _are_similar(x, y, min_percent))
 
 
 def _under_all_orders(pairs: DataFrame) -> DataFrame:
@@ -102,12 +128,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
 
     members = staged(docs.select("doc_id", summary("text").alias("s")).select(
         "doc_id", "s.n_shingles", F.coalesce("s.node", F.xxhash64("doc_id")).alias("node")), "join_members")
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_doc"))
+    nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n_shingles"))
 
     counts = repeats.hash_counts(texts, lambda part: arrays.shingle_hashes(
         *arrays.word_hashes(*arrays.text_bytes(part), lower=True), size)[0], FREQUENCY_CELLS)
-    common = np.maximum(counts / max(4 * counts.mean(), 1), 1)
-    classes = spark.sparkContext.broadcast(np.log2(common).astype(np.uint64))
+    # Half-steps of the logarithm, above what chance puts into a cell; counts have 16 bits.
+    steps = 2 * np.log2(np.maximum(np.arange(1 << 16) / max(counts.mean(dtype=float), 1), 1))
+    classes = spark.sparkContext.broadcast(steps.astype(np.uint8)[counts])
+    del counts
     repeated = spark.sparkContext.broadcast(repeats.repeated_filter(texts, lambda part: (
         np.concatenate(_prefixes(s, classes.value, min_percent)) for s in arrays.shingle_sets(part, size)), filter_bits))
 

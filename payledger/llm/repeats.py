@@ -48,9 +48,17 @@ def _unpacked(packed: bytes, size: int) -> np.ndarray:
 
 
 def _merged(tasks: DataFrame, merge: Callable[[tuple, tuple], tuple]) -> tuple | None:
-    """Merge one row per task in a tree on the executors; None if no task ran."""
-    return tasks.rdd.map(lambda row: tuple(map(bytes, row))).treeAggregate(
-        None, *[lambda a, b: merge(a, b) if a and b else a or b] * 2)
+    """Merge one row per task in a tree on the executors; None if no task ran.
+
+    Eight at a time meet, so neither a task nor the driver, which gets the last row only, holds many.
+    """
+    rows = tasks.rdd.map(lambda row: tuple(map(bytes, row)))
+    groups = rows.getNumPartitions()
+    while groups > 1:
+        groups = -(-groups // 8)
+        rows = (rows.mapPartitionsWithIndex(lambda i, part, n=groups: ((i % n, row) for row in part))
+                .reduceByKey(merge, groups).values())
+    return next(iter(rows.collect()), None)
 
 
 def membership_filter(keys: DataFrame, filter_bits: int) -> np.ndarray:
@@ -74,21 +82,28 @@ def key_hashes(keys: pa.Array) -> np.ndarray:
 
 
 def hash_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], cells: int) -> np.ndarray:
-    """How often hashes fall into each of ``cells`` cells, by their upper bits, over all texts."""
+    """How often hashes fall into each of ``cells`` cells, by their upper bits, over all texts.
+
+    Counts stop at 65,535.
+    """
     shift = np.uint64(64 - cells.bit_length() + 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
+        counts = np.zeros(cells, np.uint32)
         for batch in batches:
             for part in arrays.slices(batch.column(0)):
-                counts += np.bincount((hashes(part) >> shift).astype(np.int64), minlength=cells)
-        yield pa.RecordBatch.from_arrays([pa.array([_packed(counts)])], names=["counts"])
+                np.add.at(counts, (hashes(part) >> shift).astype(np.int64), np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(capped(counts))])], names=["counts"])
+
+    def capped(counts: np.ndarray) -> np.ndarray:
+        return np.minimum(counts, 65535).astype(np.uint16)
 
     def read(packed: bytes) -> np.ndarray:
-        return _unpacked(packed, 8 * cells).view(np.int64)
+        return _unpacked(packed, 2 * cells).view(np.uint16)
 
-    merged = _merged(texts.mapInArrow(fill, "counts binary"), lambda a, b: (_packed(read(a[0]) + read(b[0])),))
-    return read(merged[0]) if merged else np.zeros(cells, np.int64)
+    merged = _merged(texts.mapInArrow(fill, "counts binary"),
+                     lambda a, b: (_packed(capped(np.add(read(a[0]), read(b[0]), dtype=np.uint32))),))
+    return read(merged[0]) if merged else np.zeros(cells, np.uint16)
 
 
 def repeated_filter(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]],
@@ -113,4 +128,4 @@ def repeated_filter(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.n
         return _packed(once_a | once_b), _packed(twice_a | twice_b | (once_a & once_b))
 
     merged = _merged(texts.mapInArrow(fill, "once binary, twice binary"), merge)
-    return _unpacked(merged[1], size) if merged else np.zeros(size, np.uint8)
+    return _unpacked(merged[-1], size) if merged else np.zeros(size, np.uint8)
