@@ -92,7 +92,7 @@ def fit_url_model(pages: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS)
     An address counts as unwanted if its split host holds one of the ``unwanted`` words.
     """
     host, path = url_parts(F.col("url"))
-    texts = pages.select(F.concat_ws(" ", F.lower("html"), host).alias("text"))
+    texts = pages.select(F.lower("html").alias("text"))
     counts = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[a-z]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY_WORDS).collect())
     total = sum(r["count"] for r in counts) + len(unwanted)
