@@ -1,27 +1 @@
 """Column-level functions: parsing, rounding, periods, labels, verdicts."""
-
-from payledger.functions.expressions import (
-    batch_request_date,
-    batch_request_id,
-    coerce_amount,
-    is_plain_number,
-    kind_from_member,
-    line_amount,
-    month_start,
-    parse_day_first_date,
-    parse_day_first_ts,
-    period_label,
-    points_period,
-    report_month_of,
-    round_half_even,
-    settlement_period,
-    to_money,
-    verdict,
-)
-
-__all__ = [
-    "batch_request_date", "batch_request_id", "coerce_amount", "is_plain_number",
-    "kind_from_member", "line_amount", "month_start", "parse_day_first_date",
-    "parse_day_first_ts", "period_label", "points_period", "report_month_of",
-    "round_half_even", "settlement_period", "to_money", "verdict",
-]

@@ -47,7 +47,7 @@ def ingest_settlement_reports(spark: SparkSession, source_dir: str,
     out = out_dir or fresh_output_dir(spark, "settlements")
     ingest.write_settlements(Inputs(spark, source_dir).settlements(), out)
     return spark.read.parquet(out).select(
-        "bank_order_id", "kind", "order_id", "transaction_type", "amount",
+        F.col("bank_order_id").cast("bigint").alias("bank_order_id"), "kind", "order_id", "transaction_type", "amount",
         "transaction_ts", "loaded_at")
 
 
@@ -138,8 +138,3 @@ def document_entries(spark: SparkSession, source_dir: str,
 def first_run_ledger(inp: Inputs, params: R.RunParams = FIRST_RUN):
     """The first run's ledger as one lazy plan, for reports built on it."""
     return R.first_run(inp.erp_docs(), inp.lines(), inp.settlements(), inp.roles(), params)
-
-
-def line_amounts(inp: Inputs) -> DataFrame:
-    """Typed lines with their billed amount (quantity x price)."""
-    return inp.lines().withColumn("line_amount", X.line_amount("qty", "billing_price"))

@@ -102,7 +102,7 @@ def monthly_run(store: LedgerStore, inp: Inputs, month: dt.date, new_docs: DataF
     month's last day, books that month's points and commits a new run.
     """
     if prior is None:
-        prior = store.latest_or_empty()
+        prior = store.before(month.isoformat())
     as_of = month_end(month)
     params = R.RunParams(points_month=month.month, as_of=as_of, run_no=prior.run_no + 1)
     if prepared is not None:
@@ -140,33 +140,26 @@ def continue_ledger(spark: SparkSession, source_dir: str, store: LedgerStore,
 
 
 def export_months(inp: Inputs) -> list[dt.date]:
-    """The export months present, ascending (a small list: one per month)."""
+    """The export months present, ascending (a small list: one per month).
+
+    A file whose name holds no month stops the job: its rows belong to no run.
+    """
     rows = (inp.erp_raw(["export_file"]).select(ingest.export_month().alias("m"))
-            .where(F.col("m").isNotNull()).distinct().orderBy("m").collect())
+            .distinct().orderBy("m").collect())
+    if rows and rows[0].m is None:
+        raise ValueError("an export file has no month in its name")
     return [r.m for r in rows]
 
 
-def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
-    """First days of every calendar month from ``first`` through ``last``."""
-    months, m = [], first.replace(day=1)
-    while m <= last:
-        months.append(m)
-        m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return months
-
-
 def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every monthly export in month order, persisting the ledger after each.
 
-    Every calendar month from the first export month to the last gets a
-    run, including a month without an export, which still refreshes orders
-    and periods.  The loop hands each run the ledger the previous one
-    committed.
+    Each month that has an export gets a run.  The loop hands each run the
+    ledger the previous one committed.
     """
     inp = Inputs(spark, source_dir)
     store = _store(spark, "replay_monthly_runs", out_dir)
-    present = export_months(inp)
-    months = month_range(present[0], present[-1]) if present else []
+    months = export_months(inp)
     prepared = prepare_months(store, inp, months) if months else None
     ledger = None
     for month in months:
@@ -239,8 +232,7 @@ def merge_monthly_exports(spark: SparkSession, source_dir: str, out_dir: str | N
     months = export_months(inp)
     # The backlog of months is merged in one pass; the latest month is then
     # merged again on its own, which must leave the table as it is.
-    table.merge_months(raw.withColumn("merge_month", ingest.export_month())
-                       .where(F.col("merge_month").isNotNull()))
+    table.merge_months(raw.withColumn("merge_month", ingest.export_month()))
     if months:
         table.merge_month(raw.where(ingest.export_month() == F.lit(months[-1])), months[-1])
     return table.table()

@@ -20,7 +20,7 @@ def underpayment_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly payout totals per kind with a three-month trend forecast."""
-    return M.payout_forecast(Inputs(spark, source_dir).settlements(), horizon=3, history=12)
+    return M.payout_forecast(Inputs(spark, source_dir).settlements(), horizon=3)
 
 
 def settlement_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

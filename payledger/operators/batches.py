@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import expressions as X
 
 
-# Bits of a row position inside the packed (run, row) ordering key.
-ROW_BITS = 42
-
-
 def ledger_position(run_no: str = "run_no", row_seq: str = "row_seq") -> F.Column:
-    """(run, row) as one bigint that sorts the same way, so aggregates stay hash-based.
-
-    Positions must fit in ``ROW_BITS`` bits (over four trillion rows) and runs
-    in the remaining bits; anything outside stops the job instead of sorting
-    wrongly.
-    """
-    run, row = F.col(run_no).cast("bigint"), F.col(row_seq).cast("bigint")
-    fits = (row >= 0) & (row < F.lit(1 << ROW_BITS)) & (run >= 0) & (run < F.lit(1 << (62 - ROW_BITS)))
-    packed = F.shiftleft(run, ROW_BITS) + row
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("ledger position out of range")))
+    """(run, row) as one number that sorts the same way for any bigint row; fixed-width, so aggregates stay hash-based."""
+    run = F.col(run_no).cast("decimal(10,0)") * F.lit(Decimal(1 << 64))
+    return (run + F.col(row_seq).cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def discover_bank_batches(doc_rows: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -34,17 +25,17 @@ def discover_bank_batches(doc_rows: DataFrame, rollup: DataFrame) -> DataFrame:
     whose first row has no date is dropped even when later rows have one.
     """
     named = (doc_rows.where(F.col("order_id").isNotNull())
-             .select("order_id", ledger_position().alias("_pos"))
+             .select("order_id", "run_no", "row_seq", ledger_position().alias("_pos"))
              .join(rollup.where(F.col("bank_order_id").isNotNull())
                    .select("order_id", "bank_order_id", "bank_order_date"), "order_id"))
     # min_by returns the first row's date even when it is null, which drops the batch.
     first = (named.groupBy("bank_order_id")
-             .agg(F.min("_pos").alias("_first"),
+             .agg(F.min_by("run_no", "_pos").cast("int").alias("first_run_no"),
+                  F.min_by("row_seq", "_pos").cast("bigint").alias("first_row_seq"),
                   F.min_by("bank_order_date", "_pos").alias("_date")))
     return (first.where(F.col("_date").isNotNull())
             .select("bank_order_id", F.col("_date").alias("bank_order_date"),
-                    F.shiftright("_first", ROW_BITS).cast("int").alias("first_run_no"),
-                    (F.col("_first").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("first_row_seq"))
+                    "first_run_no", "first_row_seq")
             .withColumn("settlement_period", X.settlement_period("bank_order_date")))
 
 

@@ -85,11 +85,12 @@ def line_orders(lines_raw: DataFrame) -> DataFrame:
 
 def orphan_settlements(settlements: DataFrame, erp_raw: DataFrame, lines_raw: DataFrame) -> DataFrame:
     """Money paid for orders that no ERP document names."""
+    # One row per order before the join, so a bulk order isn't shuffled row by row.
     orphan = (settlements.where(F.col("order_id").isNotNull())
-              .join(erp_orders(erp_raw), "order_id", "left_anti")
               .groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("n_rows"), _money_sum("amount").alias("total"),
-                   F.count_distinct("bank_order_id").alias("n_batches")))
+                   F.count_distinct("bank_order_id").alias("n_batches"))
+              .join(erp_orders(erp_raw), "order_id", "left_anti"))
     in_lines = line_orders(lines_raw).withColumn("in_lines", F.lit(True))
     return (orphan.join(in_lines, "order_id", "left")
             .withColumn("in_lines", F.coalesce("in_lines", F.lit(False))))
@@ -109,12 +110,12 @@ def documents_without_lines(first_rows: DataFrame, lines_raw: DataFrame) -> Data
 def orders_without_documents(lines: DataFrame, erp_raw: DataFrame) -> DataFrame:
     """Marketplace orders that no ERP document names."""
     per_order = (lines.where(F.col("order_id").isNotNull())
-                 .join(erp_orders(erp_raw), "order_id", "left_anti")
                  .groupBy("order_id")
                  .agg(F.min("order_date").alias("first_order_date"),
                       F.count(F.lit(1)).alias("n_lines"),
                       _money_sum(X.line_amount("qty", "billing_price")).alias("marketplace_amount"),
-                      F.min("campaign_id").alias("campaign_id")))
+                      F.min("campaign_id").alias("campaign_id"))
+                 .join(erp_orders(erp_raw), "order_id", "left_anti"))
     return per_order
 
 

@@ -91,10 +91,10 @@ def monthly_payouts(settlements: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast("double").alias("total")))
 
 
-def payout_forecast(settlements: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def payout_forecast(settlements: DataFrame, horizon: int = 3) -> DataFrame:
     """Trend forecast of monthly payout totals per kind for the next ``horizon`` months.
 
-    A least-squares line through the last ``history`` complete months
+    A least-squares line through all complete months
     (``regr_slope`` / ``regr_intercept``, plain aggregates) is extended
     forward.  Rows of the history come back too, with their fitted values,
     so the fit can be judged next to the actuals.  Only the latest month, a
@@ -106,8 +106,8 @@ def payout_forecast(settlements: DataFrame, horizon: int = 3, history: int = 12)
         return monthly.select("kind", "month", F.col("total").alias("actual"),
                               F.col("total").alias("forecast"), F.lit("history").alias("row_kind"))
     t = F.months_between("month", F.lit(last)).cast("int")
-    recent = monthly.withColumn("t", t).where(F.col("t") > -history - 1)
-    fit = (recent.where(F.col("t") < 0).groupBy("kind")
+    dated = monthly.withColumn("t", t)
+    fit = (dated.where(F.col("t") < 0).groupBy("kind")
            .agg(F.regr_slope("total", "t").alias("slope"),
                 F.regr_intercept("total", "t").alias("intercept")))
     line = F.col("intercept") + F.col("slope") * F.col("t")
@@ -116,7 +116,7 @@ def payout_forecast(settlements: DataFrame, horizon: int = 3, history: int = 12)
              .select("kind", F.add_months(F.lit(last), F.col("t")).alias("month"),
                      F.lit(None).cast("double").alias("actual"), line.alias("forecast"),
                      F.lit("forecast").alias("row_kind")))
-    fitted = (recent.join(fit, "kind")
+    fitted = (dated.join(fit, "kind")
               .select("kind", "month", F.col("total").alias("actual"), line.alias("forecast"),
                       F.when(F.col("t") == 0, F.lit("partial month"))
                       .otherwise(F.lit("history")).alias("row_kind")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.operators.documents import keep_first
+from payledger.session import is_missing_path
 
 DOC_COLUMNS = ["doc_no", "row_seq", "export_file", "doc_date", "order_id", "amount", "author"]
 MONTH = "merge_month"
@@ -36,7 +37,9 @@ class DocumentTable:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def _write(self, df: DataFrame, name: str) -> None:

@@ -25,9 +25,6 @@ SETTLEMENT_COLUMNS = ["bank_order_id", "report_member", "order_id", "transaction
 EXPORT_MONTH_PATTERN = r"(\d{4}-\d{2})"
 REPORT_MONTH_PATTERN = r"united_orders_(\d{4}-\d{2})"
 
-# Tasks that share the writing of one partition folder.
-WRITE_SPREAD = 16
-
 
 def export_month(export_file: str = "export_file"):
     """First day of the month an ERP export file is named for (``YYYY-MM`` in its path)."""
@@ -114,11 +111,9 @@ def write_settlements(rows: DataFrame, path: str) -> None:
     """Write typed settlements, one folder per payout batch.
 
     The batch column is the partition key, so a rerun of one batch's reports
-    only rewrites that batch's folder.  Rows are spread by batch and a hash
-    of the order, so one very large batch is written by several tasks
-    instead of one.
+    only rewrites that batch's folder.  Rows are rebalanced by batch: small
+    batches share tasks and a very large one is split by its measured size.
     """
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(WRITE_SPREAD))
-    (rows.repartition("bank_order_id", spread).write.mode("overwrite")
+    (rows.hint("rebalance", "bank_order_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("bank_order_id").parquet(path))

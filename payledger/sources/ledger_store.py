@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.session import is_missing_path
+
 DOCS = "docs"
 ENTRIES = "entries"
 
@@ -56,7 +58,9 @@ class LedgerStore:
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def latest_commit(self):
@@ -77,6 +81,17 @@ class LedgerStore:
     def latest_or_empty(self) -> Ledger:
         return self.latest() or empty_ledger(self.spark)
 
+    def before(self, label: str) -> Ledger:
+        """The ledger a run with this label starts from.
+
+        That is the latest one, unless the same run made it: a rerun starts
+        where the first attempt did, so it comes to the same result.
+        """
+        log = self.commits()
+        newest = log.orderBy(F.col("run_no").desc(), F.col("committed_at").desc()).collect() if log is not None else []
+        other = next((c for c in newest if c.label != label), None)
+        return self.read_run(other.run_dir, other.run_no) if other else empty_ledger(self.spark)
+
     def read_run(self, run_dir: str, run_no: int) -> Ledger:
         reader = self.spark.read
         return Ledger(reader.schema(DOC_SCHEMA).parquet(f"{run_dir}/{DOCS}"),

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payledger.session import is_missing_path
+
 EPOCH = "_epoch"
 
 
@@ -28,7 +30,9 @@ class KeyedTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     @staticmethod

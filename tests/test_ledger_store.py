@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 import builders as B
 from payledger.functions import vocabulary as V
 from payledger.jobs import ledger
 from payledger.jobs.inputs import Inputs
+from payledger.operators.batches import discover_bank_batches
 from payledger.plans import publish
 from payledger.plans import reconcile as R
 from payledger.sources import saved_sheet
@@ -118,6 +120,37 @@ def test_replay_of_two_months_equals_the_incremental_run(spark, small_dir, scrat
     assert replayed == incremental
 
 
-def test_month_range_covers_every_calendar_month():
-    assert ledger.month_range(dt.date(2024, 11, 1), dt.date(2025, 2, 1)) == [
-        dt.date(2024, 11, 1), dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+def test_rerunning_a_month_changes_nothing(spark, scratch):
+    # A gets its order in June only. Both batches settle May; C's is found last, so it is booked.
+    erp = [B.erp_row("A", "01.05.2025 10:00:00", None, "10.00", B.CLERK, "2025-05", 0),
+           B.erp_row("A", "01.05.2025 10:00:00", 1, "10.00", B.CLERK, "2025-06", 1),
+           B.erp_row("C", "02.06.2025 10:00:00", 2, "20.00", B.CLERK, "2025-06", 2)]
+    june = {"order_date": dt.datetime(2025, 5, 15), "month": "2025-05"}
+    lines = [B.line(1, "DELIVERED", 1, "10.00", None, 100, "10.06.2025", 1, **june),
+             B.line(2, "DELIVERED", 1, "20.00", None, 101, "25.06.2025", 2, **june)]
+    money = [B.settled(100, B.ACCRUALS, 1, "buyer_payment", "10.00"), B.settled(101, B.ACCRUALS, 2, "buyer_payment", "20.00")]
+    tables = B.golden_tables() | {"erp_exports": (B.ERP, erp), "offer_transactions": (B.LINES, lines),
+                                  "settlement_transactions": (B.SETTLED, money)}
+    folder = B.write(spark, f"{scratch}/rerun", tables)
+    store, inp = LedgerStore(spark, f"{scratch}/rerun_store"), Inputs(spark, folder)
+    ledger.monthly_run(store, inp, ledger.PRIOR_MONTH, inp.erp_docs_of_months(last=ledger.PRIOR_MONTH))
+    first = rows(ledger.continue_ledger(spark, folder, store))
+    documents = {r.doc_no: r for r in store.latest().docs.collect()}
+    assert documents["C"].verdict == V.VERDICT_OK and documents["C"].total_settled == B.d("20.00")
+    for _ in range(2):
+        assert rows(ledger.continue_ledger(spark, folder, store)) == first
+
+
+def test_an_export_without_a_month_stops_the_job(spark, scratch):
+    erp = [B.erp_row("A", "01.05.2025 10:00:00", 1, "10.00", B.CLERK, "2025-05", 0),
+           (*B.erp_row("B", "01.05.2025 10:00:00", 1, "10.00", B.CLERK, "2025-05", 1)[:6], "exports/latest.xlsx", 1)]
+    folder = B.write(spark, f"{scratch}/no_month", {"erp_exports": (B.ERP, erp)})
+    with pytest.raises(ValueError, match="no month"):
+        ledger.merge_monthly_exports(spark, folder)
+
+
+def test_batches_are_found_in_order_of_any_row_number(spark):
+    documents = spark.createDataFrame([(1, 1 << 50, 5), (1, -3, 6), (0, 1 << 62, 7)], "run_no int, row_seq bigint, order_id bigint")
+    rollup = spark.createDataFrame([(k, 9, dt.date(2025, k, 1)) for k in (5, 6, 7)], "order_id bigint, bank_order_id bigint, bank_order_date date")
+    found = discover_bank_batches(documents, rollup).collect()
+    assert [(r.bank_order_date.month, r.first_run_no, r.first_row_seq) for r in found] == [(7, 0, 1 << 62)]

@@ -82,16 +82,17 @@ def test_risk_model_beats_chance_on_held_out_documents(spark):
 
 def test_forecast_extends_a_straight_line(spark):
     rows = []
-    for i in range(1, 13):
-        ts = dt.datetime(2025, i, 10, 12, 0)
-        rows.append(B.settled(1, B.ACCRUALS, i, "buyer_payment", f"{1000 + 100 * i}.00", ts, ts))
+    for i in range(-17, 13):
+        ts = dt.datetime(2025 + (i - 1) // 12, (i - 1) % 12 + 1, 10, 12, 0)
+        rows.append(B.settled(1, B.ACCRUALS, i, "buyer_payment", f"{3000 + 100 * i}.00", ts, ts))
     rows.append(B.settled(1, B.ACCRUALS, 99, "buyer_payment", "5.00", dt.datetime(2026, 1, 3), None))
     money = spark.createDataFrame(rows, B.SETTLED)
     from payledger.sources import ingest
-    out = M.payout_forecast(ingest.settlements(money), horizon=2, history=12)
+    out = M.payout_forecast(ingest.settlements(money), horizon=2)
+    assert out.where("row_kind = 'history'").count() == 30
     ahead = {r.month: r.forecast for r in out.where("row_kind = 'forecast'").collect()}
-    # Months 2025-01..12 hold 1100..2200; the line continues through 2026-01 (2300).
-    expected = {dt.date(2026, 2, 1): 2400.0, dt.date(2026, 3, 1): 2500.0}
+    # The 30 months up to 2025-12 end at 4200; the line continues through 2026-01 (4300).
+    expected = {dt.date(2026, 2, 1): 4400.0, dt.date(2026, 3, 1): 4500.0}
     assert set(ahead) == set(expected)
     assert all(abs(ahead[k] - v) < 1e-6 for k, v in expected.items())
 
