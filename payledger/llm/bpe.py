@@ -29,7 +29,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Longer texts are encoded in leaves of this many characters, in parallel.
 LEAF_CHARS = 1 << 15
 #: Words that a worker's lookup table holds at most (about 200 bytes each); others are encoded each time.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 #: Tokens that a window must share with the parts at each end.
 AGREEING_TOKENS = 4
 #: Unsplit pieces are encoded in runs of this many characters, then joined.
