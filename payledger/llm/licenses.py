@@ -56,7 +56,7 @@ def _needed_words(words: list[tuple[str, float, list[float]]], min_cosine: float
     needed = set()
     for k in range(len(words[0][2])):
         spare = 0.0
-        for weight, word in sorted((w[k], word) for word, _, w in words if w[k]):
+        for _, weight, word in sorted((len(word), w[k], word) for word, _, w in words if w[k]):  # short words are common
             spare += weight ** 2
             if spare >= min_cosine ** 2:
                 needed.add(word)
