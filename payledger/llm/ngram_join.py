@@ -2,10 +2,13 @@
 
 Two sets that are similar enough share a token among the first few of each, under any order of all
 tokens.  Candidates must do so under several orders, each of which puts frequent shingles last.
-Documents with the same set are one node from the start.  Links are verified in two passes: first
-each node against the smallest node of its tokens, which joins large groups with few comparisons,
-then all remaining candidates whose groups differ.  So no link between groups is missed, though
-pairs within a group aren't all compared.
+Documents with the same set are one node from the start, and of tokens that the same nodes share only
+the first is kept.  Links are verified in two passes: first each node against the smallest node of its
+tokens, which joins large groups with few comparisons, then all remaining candidates whose groups
+differ.  So no link between groups is missed, though pairs within a group aren't all compared.
+
+The first token that two sets share also bounds how much they share: no more than either has left
+from there on.  Candidates that can't reach the threshold by this bound are never formed.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.llm import arrays, repeats
@@ -35,13 +38,13 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 
 def _prefixes(shingles: np.ndarray, classes: np.ndarray, min_percent: int) -> list[np.ndarray]:
-    """Under each order, the tokens of which a similar set must hold at least one."""
+    """Under each order, the first tokens in turn, of which a similar set must hold at least one."""
     if not len(shingles):
         return [shingles] * ORDERS
     length = len(shingles) - -(-min_percent * len(shingles) // 100) + 1
     cells = (shingles >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)).astype(np.int64)
     ranks = classes[cells].astype(np.uint64) << np.uint64(58)
-    return [np.partition(ranks | (arrays.mix(shingles, order + 1) >> np.uint64(6)), length - 1)[:length]
+    return [np.sort(np.partition(ranks | (arrays.mix(shingles, order + 1) >> np.uint64(6)), length - 1)[:length])
             for order in range(ORDERS)]
 
 
@@ -104,6 +107,47 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, mi
     return _passing(likely, docs, nodes, size, "join_links", lambda shingles: shingles, lambda x, y: _are_similar(x, y, min_percent))
 
 
+def _first_of_each_group(postings: DataFrame, min_percent: int) -> DataFrame:
+    """For each set of nodes that share tokens, the first of these tokens, and the smallest node as ``leader``.
+
+    Tokens that come too late in every node are left out: in the smaller set of a similar pair, the
+    first shared token comes early.
+    """
+    return (postings.groupBy("order", "token").agg(
+                F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("n_rows"),
+                F.bit_xor(F.xxhash64("node")).alias("mixed"), F.sum(F.hash("node").cast("long")).alias("total"),
+                F.max(_comes_early(min_percent)).alias("early"))
+            .where("leader < last and early")
+            .groupBy("order", "leader", "last", "n_rows", "mixed", "total").agg(F.min("token").alias("token"))
+            .select("order", "token", "leader"))
+
+
+def _comes_early(min_percent: int) -> Column:
+    return (100 + min_percent) * F.col("left") >= 2 * min_percent * F.col("size")
+
+
+def _can_be_similar(min_percent: int) -> Column:
+    """Whether nodes ``a`` and ``b`` have enough left from a shared token on, if it is their first."""
+    return (100 + min_percent) * F.least("left_a", "left_b") >= min_percent * (F.col("size_a") + F.col("size_b"))
+
+
+def _side(postings: DataFrame, end: str, *columns: str) -> DataFrame:
+    return postings.select("order", "token", F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("size", "left", *columns)])
+
+
+def _across_groups(split: DataFrame, min_percent: int) -> DataFrame:
+    """Candidates from different groups, the smaller set as ``a``; the largest group of a token isn't paired with itself."""
+    outside = F.col("label") != F.col("largest")
+    early = split.where(_comes_early(min_percent))
+    fits = (F.col("size_a") <= F.col("size_b")) & (F.col("label_a") != F.col("label_b")) & _can_be_similar(min_percent)
+
+    def paired(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        return (_side(smaller, "a", "label").join(_side(larger, "b", "label"), ["order", "token"]).where(fits)
+                .select("order", "a", "b"))
+
+    return paired(early.where(outside), split).unionByName(paired(early.where(~outside), split.where(outside)))
+
+
 def _under_all_orders(pairs: DataFrame) -> DataFrame:
     return (pairs.select("order", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .groupBy("a", "b").count().where(F.col("count") == ORDERS).select("a", "b"))
@@ -119,7 +163,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     links.  Null and empty texts have no shingles and no links.  Rows with a null id take part, and
     get their class's smallest id.  Shingles and sets are told apart by 64-bit hashes.
     """
-    texts, spark = docs.select("text"), docs.sparkSession
+    spark = docs.sparkSession
 
     @F.arrow_udf("struct<n_shingles: long, node: long>")
     def summary(batch: pa.Array) -> pa.Array:
@@ -130,27 +174,45 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
         "doc_id", "s.n_shingles", F.coalesce("s.node", F.xxhash64("doc_id")).alias("node")), "join_members")
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n_shingles"))
 
+    # Copies add nothing, so the first document of each set stands for all.
+    known = spark.sparkContext.broadcast(repeats.membership_filter(
+        nodes.where("n_shingles > 0").select(F.col("first_doc").cast("long")), ID_FILTER_BITS))
+
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pa.array(repeats.contained(known.value, repeats.key_hashes(ids)))
+
+    texts = docs.where(is_first(F.col("doc_id").cast("long"))).select("text")
+
     counts = repeats.hash_counts(texts, lambda part: arrays.shingle_hashes(
         *arrays.word_hashes(*arrays.text_bytes(part), lower=True), size)[0], FREQUENCY_CELLS)
     # Half-steps of the logarithm, above what chance puts into a cell; counts have 16 bits.
     steps = 2 * np.log2(np.maximum(np.arange(1 << 16) / max(counts.mean(dtype=float), 1), 1))
-    classes = spark.sparkContext.broadcast(steps.astype(np.uint8)[counts])
+    # Classes stay below 32, so that tokens keep their order as signed integers.
+    classes = spark.sparkContext.broadcast(np.minimum(steps, 31).astype(np.uint8)[counts])
     del counts
     repeated = spark.sparkContext.broadcast(repeats.repeated_filter(texts, lambda part: (
         np.concatenate(_prefixes(s, classes.value, min_percent)) for s in arrays.shingle_sets(part, size)), filter_bits))
 
-    @F.arrow_udf("struct<node: long, tokens: array<array<long>>>")
-    def prefixes(batch: pa.Array) -> pa.Array:
-        found = [{"node": _set_id(s), "tokens": [p[repeats.contained(repeated.value, p)].view(np.int64)
-                                                 for p in _prefixes(s, classes.value, min_percent)]}
-                 for s in arrays.shingle_sets(batch, size)]
-        return pa.array(found, pa.struct([("node", pa.int64()), ("tokens", pa.list_(pa.list_(pa.int64())))]))
+    row_type = pa.struct([("node", pa.int64()), ("size", pa.int32()), ("order", pa.list_(pa.int8())),
+                          ("token", pa.list_(pa.int64())), ("left", pa.list_(pa.int32()))])
 
-    postings = staged(docs.select(prefixes("text").alias("s")).select("s.node", F.posexplode("s.tokens").alias("order", "tokens"))
-                      .select("node", "order", F.explode("tokens").alias("token")), "join_postings")
-    leaders = (postings.groupBy("order", "token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader < last").drop("last"))
-    shared = staged(postings.join(leaders, ["order", "token"]).distinct(), "join_shared")
+    @F.arrow_udf("node long, size int, order array<byte>, token array<long>, left array<int>")
+    def prefixes(batch: pa.Array) -> pa.Array:
+        found = []
+        for shingles in arrays.shingle_sets(batch, size):
+            tokens = _prefixes(shingles, classes.value, min_percent)
+            places = [np.flatnonzero(repeats.contained(repeated.value, p)) for p in tokens]
+            found.append({"node": _set_id(shingles), "size": len(shingles),
+                          "order": np.repeat(np.arange(ORDERS, dtype=np.int8), [len(at) for at in places]),
+                          "token": np.concatenate([p[at] for p, at in zip(tokens, places, strict=True)]).view(np.int64),
+                          "left": (len(shingles) - np.concatenate(places)).astype(np.int32)})
+        return pa.array(found, row_type)
+
+    postings = staged(texts.select(prefixes("text").alias("s"))
+                      .select("s.node", "s.size", F.explode(F.arrays_zip("s.order", "s.token", "s.left")).alias("at"))
+                      .select("node", "size", "at.order", "at.token", "at.left"), "join_postings")
+    shared = staged(postings.join(_first_of_each_group(postings, min_percent), ["order", "token"]).distinct(), "join_shared")
 
     first = staged(_under_all_orders(shared.where("node != leader").select(
         "order", F.col("node").alias("a"), F.col("leader").alias("b"))), "join_first")
@@ -158,14 +220,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     groups = connected_components(links)
 
     grouped = shared.join(groups, "node", "left").select(
-        "order", "token", "node", F.coalesce("component", "node").alias("label"))
+        "order", "token", "node", "size", "left", F.coalesce("component", "node").alias("label"))
     largest = (grouped.groupBy("order", "token", "label").count().groupBy("order", "token")
                .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("n_labels"))
                .where("n_labels > 1").drop("n_labels"))
     split = staged(grouped.join(largest, ["order", "token"]), "join_split")
-    others = split.where("label != largest").select("order", "token", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    across = others.join(split.select("order", "token", F.col("node").alias("b"), "label"), ["order", "token"])
-    second = staged(_under_all_orders(across.where("label != label_a").select("order", "a", "b"))
+    second = staged(_under_all_orders(_across_groups(split, min_percent))
                     .join(first, ["a", "b"], "left_anti"), "join_second")
     groups = connected_components(links.unionByName(_verified(second, docs, nodes, size, min_percent)))
 
