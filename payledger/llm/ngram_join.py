@@ -1,7 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 Two sets that are similar enough share a token among the first few of each, under any order of all
-tokens.  Candidates must do so under several orders, each of which puts frequent shingles last.
+tokens.  Candidates must do so under several orders, each of which puts frequent shingles last.  They
+are found by a join on the tokens of the first order; the others are tested pair by pair, so that only
+one order's tokens are shuffled.
 Documents with the same set are one node from the start, and of tokens that the same nodes share only
 the first is kept.  Links are verified in two passes: first each node against the smallest node of its
 tokens, which joins large groups with few comparisons, then all remaining candidates whose groups
@@ -17,6 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,31 +40,45 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int(arrays.mix(arrays.mix(shingles, 99).sum(keepdims=True), len(shingles)).view(np.int64)[0]) if len(shingles) else None
 
 
-def _prefixes(shingles: np.ndarray, classes: np.ndarray, min_percent: int) -> list[np.ndarray]:
-    """Under each order, the first tokens in turn, of which a similar set must hold at least one."""
+def _prefix(shingles: np.ndarray, classes: np.ndarray, min_percent: int, order: int = 0) -> np.ndarray:
+    """The first tokens under an order, in turn, of which a similar set must hold at least one."""
     if not len(shingles):
-        return [shingles] * ORDERS
+        return shingles
     length = len(shingles) - -(-min_percent * len(shingles) // 100) + 1
     cells = (shingles >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)).astype(np.int64)
-    ranks = classes[cells].astype(np.uint64) << np.uint64(58)
-    return [np.sort(np.partition(ranks | (arrays.mix(shingles, order + 1) >> np.uint64(6)), length - 1)[:length])
-            for order in range(ORDERS)]
+    ranks = classes[cells].astype(np.uint64) << np.uint64(58) | (arrays.mix(shingles, order + 1) >> np.uint64(6))
+    return np.sort(np.partition(ranks, length - 1)[:length])
 
 
-def _parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """The set's size, then a bitmap in which each shingle turns one bit over."""
-    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+def _outline(shingles: np.ndarray, classes: np.ndarray, min_percent: int) -> np.ndarray:
+    """The set's size, a bitmap in which each shingle turns one bit over, and its first tokens under all
+    orders but the first, in 32 bits each.
+    """
+    bits = 8 * _bitmap_bytes(len(shingles))
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.concatenate([np.array([len(shingles)], np.int64).view(np.uint8), np.packbits(odd.astype(np.uint8))])
+    others = [_prefix(shingles, classes, min_percent, order).astype(np.uint32) for order in range(1, ORDERS)]
+    return np.concatenate([np.array([len(shingles)], np.int64).view(np.uint8), np.packbits(odd.astype(np.uint8)),
+                           *[tokens.view(np.uint8) for tokens in others]])
+
+
+def _bitmap_bytes(size: int) -> int:
+    return max(64, 1 << (2 * size - 1).bit_length()) // 8
 
 
 def _may_be_similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
-    """False only if the sets differ too much: every bit that differs stands for a shingle that one of them lacks."""
-    both = int(x[:8].view(np.int64)[0] + y[:8].view(np.int64)[0])
-    x, y = sorted((x[8:], y[8:]), key=len)
+    """False only if the sets share no first token under some order, or differ too much.
+
+    Every bit that differs stands for a shingle that one of them lacks.
+    """
+    sizes = [int(v[:8].view(np.int64)[0]) for v in (x, y)]
+    ends = [8 + _bitmap_bytes(size) for size in sizes]
+    orders = [v[end:].copy().view(np.uint32).reshape(ORDERS - 1, -1) for v, end in zip((x, y), ends, strict=True)]
+    if not all(np.isin(a, b).any() for a, b in zip(*orders, strict=True)):
+        return False
+    x, y = sorted((x[8:ends[0]], y[8:ends[1]]), key=len)
     bits = np.unpackbits(y).reshape(-1, 8 * len(x))
     differing = int(np.count_nonzero(np.bitwise_xor.reduce(bits, axis=0) ^ np.unpackbits(x)))
-    return 100 * (both - differing) >= min_percent * (both + differing)
+    return 100 * (sum(sizes) - differing) >= min_percent * (sum(sizes) + differing)
 
 
 def _are_similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
@@ -98,12 +115,13 @@ def _passing(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, nam
                   .where(passes("x", "y")).select("a", "b").distinct(), name)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """Pairs of nodes whose sets are similar enough: first by size, then by small bitmaps, then exactly."""
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, min_percent: int, classes: Broadcast) -> DataFrame:
+    """Pairs of nodes whose sets are similar enough: by size, then by outlines, then exactly."""
     ends = [nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}")) for end in ("a", "b")]
     near = staged(pairs.join(ends[0], "a").join(ends[1], "b")
                   .where(100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")).select("a", "b"), "join_near")
-    likely = _passing(near, docs, nodes, size, "join_likely", _parity_bits, lambda x, y: _may_be_similar(x, y, min_percent))
+    likely = _passing(near, docs, nodes, size, "join_likely", lambda shingles: _outline(shingles, classes.value, min_percent),
+                      lambda x, y: _may_be_similar(x, y, min_percent))
     return _passing(likely, docs, nodes, size, "join_links", lambda shingles: shingles, lambda x, y: _are_similar(x, y, min_percent))
 
 
@@ -113,13 +131,13 @@ def _first_of_each_group(postings: DataFrame, min_percent: int) -> DataFrame:
     Tokens that come too late in every node are left out: in the smaller set of a similar pair, the
     first shared token comes early.
     """
-    return (postings.groupBy("order", "token").agg(
+    return (postings.groupBy("token").agg(
                 F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("n_rows"),
                 F.bit_xor(F.xxhash64("node")).alias("mixed"), F.sum(F.hash("node").cast("long")).alias("total"),
                 F.max(_comes_early(min_percent)).alias("early"))
             .where("leader < last and early")
-            .groupBy("order", "leader", "last", "n_rows", "mixed", "total").agg(F.min("token").alias("token"))
-            .select("order", "token", "leader"))
+            .groupBy("leader", "last", "n_rows", "mixed", "total").agg(F.min("token").alias("token"))
+            .select("token", "leader"))
 
 
 def _comes_early(min_percent: int) -> Column:
@@ -132,7 +150,7 @@ def _can_be_similar(min_percent: int) -> Column:
 
 
 def _side(postings: DataFrame, end: str, *columns: str) -> DataFrame:
-    return postings.select("order", "token", F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("size", "left", *columns)])
+    return postings.select("token", F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("size", "left", *columns)])
 
 
 def _across_groups(split: DataFrame, min_percent: int) -> DataFrame:
@@ -142,15 +160,14 @@ def _across_groups(split: DataFrame, min_percent: int) -> DataFrame:
     fits = (F.col("size_a") <= F.col("size_b")) & (F.col("label_a") != F.col("label_b")) & _can_be_similar(min_percent)
 
     def paired(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        return (_side(smaller, "a", "label").join(_side(larger, "b", "label"), ["order", "token"]).where(fits)
-                .select("order", "a", "b"))
+        return (_side(smaller, "a", "label").join(_side(larger, "b", "label"), "token").where(fits)
+                .select("a", "b"))
 
     return paired(early.where(outside), split).unionByName(paired(early.where(~outside), split.where(outside)))
 
 
-def _under_all_orders(pairs: DataFrame) -> DataFrame:
-    return (pairs.select("order", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .groupBy("a", "b").count().where(F.col("count") == ORDERS).select("a", "b"))
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
@@ -192,42 +209,39 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     classes = spark.sparkContext.broadcast(np.minimum(steps, 31).astype(np.uint8)[counts])
     del counts
     repeated = spark.sparkContext.broadcast(repeats.repeated_filter(texts, lambda part: (
-        np.concatenate(_prefixes(s, classes.value, min_percent)) for s in arrays.shingle_sets(part, size)), filter_bits))
+        _prefix(s, classes.value, min_percent) for s in arrays.shingle_sets(part, size)), filter_bits))
 
-    row_type = pa.struct([("node", pa.int64()), ("size", pa.int32()), ("order", pa.list_(pa.int8())),
-                          ("token", pa.list_(pa.int64())), ("left", pa.list_(pa.int32()))])
+    row_type = pa.struct([("node", pa.int64()), ("size", pa.int32()), ("token", pa.list_(pa.int64())), ("left", pa.list_(pa.int32()))])
 
-    @F.arrow_udf("node long, size int, order array<byte>, token array<long>, left array<int>")
+    @F.arrow_udf("node long, size int, token array<long>, left array<int>")
     def prefixes(batch: pa.Array) -> pa.Array:
         found = []
         for shingles in arrays.shingle_sets(batch, size):
-            tokens = _prefixes(shingles, classes.value, min_percent)
-            places = [np.flatnonzero(repeats.contained(repeated.value, p)) for p in tokens]
-            found.append({"node": _set_id(shingles), "size": len(shingles),
-                          "order": np.repeat(np.arange(ORDERS, dtype=np.int8), [len(at) for at in places]),
-                          "token": np.concatenate([p[at] for p, at in zip(tokens, places, strict=True)]).view(np.int64),
-                          "left": (len(shingles) - np.concatenate(places)).astype(np.int32)})
+            tokens = _prefix(shingles, classes.value, min_percent)
+            places = np.flatnonzero(repeats.contained(repeated.value, tokens))
+            found.append({"node": _set_id(shingles), "size": len(shingles), "token": tokens[places].view(np.int64),
+                          "left": (len(shingles) - places).astype(np.int32)})
         return pa.array(found, row_type)
 
     postings = staged(texts.select(prefixes("text").alias("s"))
-                      .select("s.node", "s.size", F.explode(F.arrays_zip("s.order", "s.token", "s.left")).alias("at"))
-                      .select("node", "size", "at.order", "at.token", "at.left"), "join_postings")
-    shared = staged(postings.join(_first_of_each_group(postings, min_percent), ["order", "token"]).distinct(), "join_shared")
+                      .select("s.node", "s.size", F.explode(F.arrays_zip("s.token", "s.left")).alias("at"))
+                      .select("node", "size", "at.token", "at.left"), "join_postings")
+    shared = staged(postings.join(_first_of_each_group(postings, min_percent), "token").distinct(), "join_shared")
 
-    first = staged(_under_all_orders(shared.where("node != leader").select(
-        "order", F.col("node").alias("a"), F.col("leader").alias("b"))), "join_first")
-    links = _verified(first, docs, nodes, size, min_percent)
+    first = staged(_distinct_pairs(shared.where("node != leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b"))), "join_first")
+    links = _verified(first, docs, nodes, size, min_percent, classes)
     groups = connected_components(links)
 
     grouped = shared.join(groups, "node", "left").select(
-        "order", "token", "node", "size", "left", F.coalesce("component", "node").alias("label"))
-    largest = (grouped.groupBy("order", "token", "label").count().groupBy("order", "token")
+        "token", "node", "size", "left", F.coalesce("component", "node").alias("label"))
+    largest = (grouped.groupBy("token", "label").count().groupBy("token")
                .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("n_labels"))
                .where("n_labels > 1").drop("n_labels"))
-    split = staged(grouped.join(largest, ["order", "token"]), "join_split")
-    second = staged(_under_all_orders(_across_groups(split, min_percent))
+    split = staged(grouped.join(largest, "token"), "join_split")
+    second = staged(_distinct_pairs(_across_groups(split, min_percent))
                     .join(first, ["a", "b"], "left_anti"), "join_second")
-    groups = connected_components(links.unionByName(_verified(second, docs, nodes, size, min_percent)))
+    groups = connected_components(links.unionByName(_verified(second, docs, nodes, size, min_percent, classes)))
 
     classes_of = nodes.join(groups, "node", "left").select(
         "node", "first_doc", F.coalesce("component", "node").alias("component"))
