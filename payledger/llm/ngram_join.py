@@ -15,7 +15,7 @@ from there on.  Candidates that can't reach the threshold by this bound are neve
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -195,36 +195,36 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     known = spark.sparkContext.broadcast(repeats.membership_filter(
         nodes.where("n_shingles > 0").select(F.col("first_doc").cast("long")), ID_FILTER_BITS))
 
-    @F.arrow_udf("boolean")
-    def is_first(ids: pa.Array) -> pa.Array:
-        return pa.array(repeats.contained(known.value, repeats.key_hashes(ids)))
+    def firsts(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        return texts.filter(pa.array(repeats.contained(known.value, repeats.key_hashes(ids))))
 
-    texts = docs.where(is_first(F.col("doc_id").cast("long"))).select("text")
+    # Chosen inside each function: a filter of its own would run a second Python worker in every task.
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     counts = repeats.hash_counts(texts, lambda part: arrays.shingle_hashes(
-        *arrays.word_hashes(*arrays.text_bytes(part), lower=True), size)[0], FREQUENCY_CELLS)
+        *arrays.word_hashes(*arrays.text_bytes(part), lower=True), size)[0], FREQUENCY_CELLS, firsts)
     # Half-steps of the logarithm, above what chance puts into a cell; counts have 16 bits.
     steps = 2 * np.log2(np.maximum(np.arange(1 << 16) / max(counts.mean(dtype=float), 1), 1))
     # Classes stay below 32, so that tokens keep their order as signed integers.
     classes = spark.sparkContext.broadcast(np.minimum(steps, 31).astype(np.uint8)[counts])
     del counts
     repeated = spark.sparkContext.broadcast(repeats.repeated_filter(texts, lambda part: (
-        _prefix(s, classes.value, min_percent) for s in arrays.shingle_sets(part, size)), filter_bits))
+        _prefix(s, classes.value, min_percent) for s in arrays.shingle_sets(part, size)), filter_bits, firsts))
 
     row_type = pa.struct([("node", pa.int64()), ("size", pa.int32()), ("token", pa.list_(pa.int64())), ("left", pa.list_(pa.int32()))])
 
-    @F.arrow_udf("node long, size int, token array<long>, left array<int>")
-    def prefixes(batch: pa.Array) -> pa.Array:
-        found = []
-        for shingles in arrays.shingle_sets(batch, size):
-            tokens = _prefix(shingles, classes.value, min_percent)
-            places = np.flatnonzero(repeats.contained(repeated.value, tokens))
-            found.append({"node": _set_id(shingles), "size": len(shingles), "token": tokens[places].view(np.int64),
-                          "left": (len(shingles) - places).astype(np.int32)})
-        return pa.array(found, row_type)
-
-    postings = staged(texts.select(prefixes("text").alias("s"))
-                      .select("s.node", "s.size", F.explode(F.arrays_zip("s.token", "s.left")).alias("at"))
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in arrays.slices(firsts(*batch.columns))):
+            found = []
+            for shingles in arrays.shingle_sets(part, size):
+                tokens = _prefix(shingles, classes.value, min_percent)
+                places = np.flatnonzero(repeats.contained(repeated.value, tokens))
+                found.append({"node": _set_id(shingles), "size": len(shingles), "token": tokens[places].view(np.int64),
+                              "left": (len(shingles) - places).astype(np.int32)})
+            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+    postings = staged(texts.mapInArrow(prefixes, "node long, size int, token array<long>, left array<int>")
+                      .select("node", "size", F.explode(F.arrays_zip("token", "left")).alias("at"))
                       .select("node", "size", "at.token", "at.left"), "join_postings")
     shared = staged(postings.join(_first_of_each_group(postings, min_percent), "token").distinct(), "join_shared")
 

@@ -81,17 +81,22 @@ def key_hashes(keys: pa.Array) -> np.ndarray:
     return arrays.mix(keys.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
 
 
-def hash_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], cells: int) -> np.ndarray:
+def _all(texts: pa.Array) -> pa.Array:
+    return texts
+
+
+def hash_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], cells: int,
+                choose: Callable[..., pa.Array] = _all) -> np.ndarray:
     """How often hashes fall into each of ``cells`` cells, by their upper bits, over all texts.
 
-    Counts stop at 65,535.
+    Counts stop at 65,535.  ``choose`` makes the texts to count from the columns of ``texts``.
     """
     shift = np.uint64(64 - cells.bit_length() + 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
         for batch in batches:
-            for part in arrays.slices(batch.column(0)):
+            for part in arrays.slices(choose(*batch.columns)):
                 np.add.at(counts, (hashes(part) >> shift).astype(np.int64), np.uint32(1))
         yield pa.RecordBatch.from_arrays([pa.array([_packed(capped(counts))])], names=["counts"])
 
@@ -107,17 +112,18 @@ def hash_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], cell
 
 
 def repeated_filter(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]],
-                    filter_bits: int = FILTER_BITS) -> np.ndarray:
+                    filter_bits: int = FILTER_BITS, choose: Callable[..., pa.Array] = _all) -> np.ndarray:
     """The filter of hashes that two texts or more share.
 
-    ``texts`` has one text column; ``hashes`` yields each text's distinct hashes.
+    ``choose`` makes the texts from the columns of ``texts``, which is one text column by default;
+    ``hashes`` yields each text's distinct hashes.
     """
     size = filter_bits // 8
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
         for batch in batches:
-            for part in arrays.slices(batch.column(0)):
+            for part in arrays.slices(choose(*batch.columns)):
                 found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes(part)]), return_counts=True)
                 _insert(twice, found[(counts > 1) | contained(once, found)])
                 _insert(once, found)
