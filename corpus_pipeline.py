@@ -24,9 +24,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share."""
-    cleaned = drop_repeated_lines(docs, into="_cleaned").withColumn("text", F.col("_cleaned.text"))
-    return _with_length(cleaned).select(*docs.columns)
+    """Remove lines that ten or more documents share, except where each comes first.
+
+    So one copy of a text stays whole, however many there are.  Documents of which nothing is left go.
+    """
+    cleaned = drop_repeated_lines(docs, keep_first=True, into="_cleaned").withColumn("text", F.col("_cleaned.text"))
+    emptied = (F.col("_cleaned.n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return _with_length(cleaned.where(~emptied)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Stages of the pipeline on small documents made up here."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_one_copy_of_a_repeated_text_stays_whole(spark):
+    text = "First line of a text.\n\nSecond line of it."
+    rows = [(k, text) for k in range(20)] + [(k, f"Second line of it.\nOnly in {k}.") for k in range(20, 23)] + [(30, "")]
+    docs = spark.createDataFrame([(*row, len(row[1])) for row in rows], "doc_id long, text string, n_chars long")
+    cleaned = corpus_pipeline.line_dedup(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in cleaned} == {0: text, **{k: f"Only in {k}." for k in range(20, 23)}, 30: ""}
+    assert all(r.n_chars == len(r.text) for r in cleaned)
