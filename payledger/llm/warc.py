@@ -131,8 +131,11 @@ def write_archives(records: DataFrame, min_revisit_bytes: int = 0, chunk_bytes:
     chunks = staged(chunk_payloads(numbered, chunk_bytes), "warc_chunks")
     ends = chunks.where("last").select("record", "n_bytes", "digest", "about.record_id", "about.target_uri")
     roles = find_revisits(ends, min_revisit_bytes).withColumnsRenamed({"n_bytes": "total_bytes", "digest": "payload_digest"})
+    # All chunks of a record must meet in one task, but the join may turn into a broadcast or split one.  Dealt out by
+    # the record itself, the planner would leave this step out where it expects the join to have done it.
     rows = (roles.join(chunks.select("record", "chunk_no", "data"), "record")
-            .where("chunk_no = 0 or refers_to_record is null").sortWithinPartitions("record", "chunk_no"))
+            .where("chunk_no = 0 or refers_to_record is null")
+            .repartition(F.xxhash64("record")).sortWithinPartitions("record", "chunk_no"))
     folder, date = fresh_output_dir(spark, "warc"), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
