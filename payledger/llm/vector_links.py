@@ -1,8 +1,8 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 A filter is a direction; a vector passes it if it lies in the cap around it.  Directions are products
-of two small random codes, one for each half of the (rotated) vector, so all filters that a vector
-passes are decoded from two short score lists.  Close vectors pass common filters; those that share
+of two small random codes, one for each half of the (rotated) vector, so a vector's scores along all
+of them are sums from two short lists.  Every vector passes a least number of filters.  Close vectors pass common filters; those that share
 one are compared exactly.  Pairs are never written: each task sends back link counts and, for every
 vector, the smallest one it is tied to.
 """
@@ -25,6 +25,9 @@ MIN_COSINE = 0.93
 CODES = 64
 #: Half-width of a cap: least score of a vector along a direction, in standard deviations of random ones.
 CAP = 2.2
+#: A vector that passes fewer filters gets a wider cap.  By trials on random vectors of 64 components: with 32, no pair
+#: at cosine 0.935 and no link within groups was lost; with 16, 1 pair in 3,000 was.
+MIN_FILTERS = 32
 #: Larger groups are compared in pairs of blocks of about this many vectors.
 BLOCK_ROWS = 2048
 
@@ -42,10 +45,12 @@ def _passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
     """For each unit vector, the sorted numbers of all filters it passes."""
     rotation, codes = _codes(vectors.shape[1])
     first, second = (part @ code.T for part, code in zip(np.array_split(vectors @ rotation, 2, axis=1), codes, strict=True))
-    least = CAP / np.sqrt(vectors.shape[1])
-    row, one = np.nonzero(first + second.max(axis=1, keepdims=True) >= least)
-    pair, two = np.nonzero(first[row, one][:, None] + second[row] >= least)
-    return np.split((one[pair] * CODES + two).astype(np.int32), np.searchsorted(row[pair], np.arange(1, len(vectors))))
+    scores = (first[:, :, None] + second[:, None, :]).reshape(len(vectors), CODES ** 2)
+    least = np.full((len(vectors), 1), CAP / np.sqrt(vectors.shape[1]))
+    few = np.count_nonzero(scores >= least, axis=1) < MIN_FILTERS
+    least[few] = np.partition(scores[few], -MIN_FILTERS, axis=1)[:, -MIN_FILTERS, None]
+    row, passed = np.nonzero(scores >= least)
+    return np.split(passed.astype(np.int32), np.searchsorted(row, np.arange(1, len(vectors))))
 
 
 def _filters(vectors: pa.Array) -> pa.Array:
@@ -105,7 +110,7 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) ->
     ``table`` holds ``vec_id``, ``embedding`` and ``label``.  Returns one row per row of it: ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest id reachable) and ``kept``
     (the smallest one itself).  Every link returned is exact; a few close pairs may share no filter
-    (under 1 in 1,000 in tests).  Vectors that are null, empty or zero, or hold null or non-finite
+    (see ``MIN_FILTERS``).  Vectors that are null, empty or zero, or hold null or non-finite
     components, have no links, and neither have those of another length.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
