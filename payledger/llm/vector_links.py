@@ -111,7 +111,7 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) ->
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest id reachable) and ``kept``
     (the smallest one itself).  Every link returned is exact; a few close pairs may share no filter
     (see ``MIN_FILTERS``).  Vectors that are null, empty or zero, or hold null or non-finite
-    components, have no links, and neither have those of another length.
+    components, have no links.  Vectors of different lengths don't link.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     usable = F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & (size > 0) & (size < float("inf")), F.lit(False))
@@ -119,11 +119,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) ->
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     copies = (rows.where("usable").groupBy("label", F.col("embedding").alias("vector"))
               .agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies")))
-    nodes = staged(copies.withColumn("filters", F.arrow_udf(_filters, "array<int>")("vector")), "vector_nodes")
+    nodes = staged(copies.withColumn("length", F.size("vector")).withColumn("filters", F.arrow_udf(_filters, "array<int>")("vector")), "vector_nodes")
 
     passed = nodes.select("*", F.explode("filters").alias("filter"))
-    key = ["label", "filter"]
-    large = (nodes.select("label", F.explode("filters").alias("filter")).groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
+    key = ["label", "length", "filter"]
+    large = (nodes.select("label", "length", F.explode("filters").alias("filter")).groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
              .select(*key, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("n_blocks")))
     blocks = F.coalesce("n_blocks", F.lit(1))
     blocked = (passed.join(large, key, "left").withColumn("n_blocks", blocks)
