@@ -19,7 +19,59 @@ from payledger.llm.staging import staged
 MIN_COSINE = 0.7
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
-#: Usual short notices of common licences.
+#: Words of ordinary texts, which say little on whether a text is a notice.
+COMMON_WORDS = frozenset((
+    "0 1 2 3 4 a above action all along also an and any are as at be but by code contents copy data deal details direct distribution either"
+    " even event file files following for form free from general have hope however if in including international is it kind later"
+    " library like list loss may more must name names not of on or option or other others out own particular person persons possible"
+    " program public published purpose received rights see sell services should so software source special subject such terms that the their"
+    " there these this to under use used useful version way whether which who with without work you your").split())
+
+_WARRANTY = (" is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
+             " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received"
+             " a copy of the GNU {0} along with this {1}. If not, see http://www.gnu.org/licenses/")
+_AS_IS = (" THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE"
+          " WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR"
+          " COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR"
+          " OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+        " conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
+        " the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_NO_ENDORSEMENT = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+                   " products derived from this software without specific prior written permission.")
+_BSD_AS_IS = (" THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES,"
+              " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"
+              " DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,"
+              " SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
+              " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,"
+              " WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE"
+              " OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+#: Licence, name, version and date in the title of its text, and what its header calls the work.
+_GNU = (("GPL-1.0", "General Public License", "1", "February 1989", "program"),
+        ("GPL-2.0", "General Public License", "2", "June 1991", "program"),
+        ("GPL-3.0", "General Public License", "3", "29 June 2007", "program"),
+        ("LGPL-2.0", "Library General Public License", "2", "June 1991", "library"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999", "library"),
+        ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007", "library"),
+        ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007", "program"))
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    """The title of each text, and the usual header with and without what it says on warranty."""
+    found = []
+    for licence, name, version, date, work in _GNU:
+        header = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published"
+                  f" by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+        found += [(licence, f"GNU {name} Version {version}, {date}"), (licence, header),
+                  (licence, f"{header} This {work}{_WARRANTY.format(name, work)}")]
+    return found
+
+
+#: Usual notices of common licences, and titles that open their full texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in"
@@ -35,9 +87,22 @@ TEMPLATES = (
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under CC BY 4.0, the Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
+            " files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy,"
+            " modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the"
+            " Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission"
+            " notice shall be included in all copies or substantial portions of the Software." + _AS_IS),
+    ("BSD-2-Clause", _BSD + _BSD_AS_IS),
+    ("BSD-3-Clause", _BSD + _NO_ENDORSEMENT + _BSD_AS_IS),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file"
+                " except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *_gnu_notices(),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short, _ in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under the Creative Commons {name} 4.0 International License") for short, name in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International Public License") for short, name in _CREATIVE_COMMONS),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -56,7 +121,7 @@ def _needed_words(words: list[tuple[str, float, list[float]]], min_cosine: float
     needed = set()
     for k in range(len(words[0][2])):
         spare = 0.0
-        for _, weight, word in sorted((len(word), w[k], word) for word, _, w in words if w[k]):  # short words are common
+        for *_, weight, word in sorted((word not in COMMON_WORDS, len(word), w[k], word) for word, _, w in words if w[k]):
             spare += weight ** 2
             if spare >= min_cosine ** 2:
                 needed.add(word)
