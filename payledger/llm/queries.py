@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm import bpe, line_dedup, ngram_join, packing, pii, quality, url_filter, vector_links, warc
+from payledger.llm import (bpe, line_dedup, ngram_join, packing, pii, quality, url_filter, vector_links, warc,
+                           whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -88,3 +89,19 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages")
     judged = url_filter.judge_urls(pages.select("page_id", "url"), url_filter.fit_url_model(pages), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable vector's place along the leading components, one row per component.
+
+    ``deviation`` is null where it doesn't fit into 64 bits.
+    """
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(vectors, fitted)
+    found = whitening.whiten(vectors, fitted).where("whitened is not null")
+    explained = F.lit(fitted.explained).cast("array<double>")
+    return (found.select("vec_id", F.col("whitened.deviation").try_cast("long").alias("deviation"),
+                         F.posexplode("whitened.components").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error")))
