@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm import (bpe, line_dedup, ngram_join, packing, pii, quality, url_filter, vector_links, warc,
-                           whitening)
+from payledger.llm import (bpe, exact_copies, line_dedup, ngram_join, packing, pii, quality, url_filter, vector_links,
+                           warc, whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -105,3 +105,9 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.posexplode("whitened.components").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
                     "whitened", F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, which of those with an equal text stays."""
+    return (exact_copies.find_exact_copies(_table(spark, source_dir, "documents"))
+            .withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"))
