@@ -45,7 +45,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = np.frombuffer(b"".join(rows["digest"].to_pylist()), np.uint64).reshape(len(rows), -1)
         keys = np.column_stack([digests, rows["run"].to_numpy().view(np.uint64), rows["check"].to_numpy().view(np.uint64)])
         first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-        merged = rows.take(pa.array(first)).drop_columns("n").append_column("n", pa.array(np.add.reduceat(rows["n"].to_numpy(), first)))
+        at, n = rows.schema.get_field_index("n"), np.add.reduceat(rows["n"].to_numpy(), first)
+        merged = rows.take(pa.array(first)).set_column(at, rows.schema.field(at), pa.array(n))
         merged = merged.combine_chunks().to_batches()[0]
         if len(merged) > 1:
             yield merged.slice(0, len(merged) - 1)

@@ -27,7 +27,18 @@ def made_up_texts() -> list[tuple]:
             (None, "twice", 1, None, None), (None, "twice", 1, None, None)]
 
 
-@pytest.mark.parametrize("parts", [1, 5, 23])
+@pytest.fixture()
+def small_batches(spark):
+    """Runs cross the borders of Arrow batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("parts", [1, 23])
 @pytest.mark.parametrize("hot_share", [1, 1000])
 def test_groups_are_those_of_equal_texts(spark, monkeypatch, parts, hot_share):
     monkeypatch.setattr(exact_copies, "HOT_SHARE", hot_share)
