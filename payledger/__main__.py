@@ -17,11 +17,11 @@ import datetime as dt
 import inspect
 import sys
 
-from payledger.jobs import audits, core, ledger, models, monitoring, reports
+from payledger.jobs import audits, claims, core, ledger, models, monitoring, reports
 from payledger.session import build_session
 from payledger.sources.ledger_store import LedgerStore
 
-MODULES = [core, ledger, reports, audits, monitoring, models]
+MODULES = [core, ledger, reports, audits, claims, monitoring, models]
 
 
 def jobs() -> dict:

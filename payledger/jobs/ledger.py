@@ -201,10 +201,9 @@ def ledger_migration_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     cells = inp.cells()
     money = F.col("kind").isin("accrual", "return")
-    saved = (saved_sheet.import_entries(cells).where(money & F.col("doc_no").isNotNull())
-             .groupBy("doc_no", "period", "kind").agg(F.sum("amount").alias("saved_amount")))
-    saved_docs = saved_sheet.import_documents(cells).where(F.col("doc_no").isNotNull()) \
-        .select("doc_no").distinct()
+    imported = saved_sheet.import_ledger(cells)
+    saved = imported.entries.where(money).withColumnRenamed("amount", "saved_amount")
+    saved_docs = imported.docs.select("doc_no")
     periods = (cells.select(saved_sheet.period_of_header(F.col("header")).alias("p"))
                .where(F.col("p").isNotNull()).select("p.period").distinct())
     recomputed = (first_run_ledger(inp).entries.where(money)

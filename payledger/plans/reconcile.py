@@ -165,14 +165,20 @@ def plan_run(prior: Ledger, new_docs: DataFrame, lines: DataFrame, roles: DataFr
     return RunPlan(rows, rollup, booked_batches(rows, rollup, params.policy))
 
 
+def reconcile_rollup(prior: Ledger, new_docs: DataFrame, rollup: DataFrame, settlements: DataFrame,
+                     roles: DataFrame, params: RunParams) -> Ledger:
+    """The whole run as one lazy plan (nothing written), given the order rollup; for reports and tests."""
+    rows = ledger_rows(prior, new_docs, params.run_no)
+    booked = booked_batches(rows, rollup, params.policy)
+    docs = refreshed_documents(rows, rollup, roles)
+    entries = merged_entries(prior, new_entries(docs, settlements, booked, params), touched_periods(booked, params))
+    return Ledger(judged_documents(docs, entries), entries, params.run_no)
+
+
 def reconcile_lazy(prior: Ledger, new_docs: DataFrame, lines: DataFrame, settlements: DataFrame,
                    roles: DataFrame, params: RunParams) -> Ledger:
-    """The whole run as one lazy plan (nothing written); for reports and tests."""
-    plan = plan_run(prior, new_docs, lines, roles, params)
-    docs = refreshed_documents(plan.rows, plan.rollup, roles)
-    entries = merged_entries(prior, new_entries(docs, settlements, plan.booked, params),
-                             touched_periods(plan.booked, params))
-    return Ledger(judged_documents(docs, entries), entries, params.run_no)
+    """``reconcile_rollup`` on order lines that weren't rolled up yet."""
+    return reconcile_rollup(prior, new_docs, O.order_rollup(lines), settlements, roles, params)
 
 
 def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame | None,

@@ -1,11 +1,11 @@
 -- Old sheet's accruals and returns against the first run's entries, where they differ.
 WITH saved_cells AS (
     SELECT sheet_row, cell_value,
-           regexp_extract(header, '^([0-9]{4}) (\p{Cyrillic}+) (Начисления|Возвраты|Баллы)$', 1) AS y,
-           regexp_extract(header, '^([0-9]{4}) (\p{Cyrillic}+) (Начисления|Возвраты|Баллы)$', 2) AS word,
-           regexp_extract(header, '^([0-9]{4}) (\p{Cyrillic}+) (Начисления|Возвраты|Баллы)$', 3) AS kind_word
+           regexp_extract(header, '^([0-9]{4}) ([А-Яа-я]+) (Начисления|Возвраты|Баллы)$', 1) AS y,
+           regexp_extract(header, '^([0-9]{4}) ([А-Яа-я]+) (Начисления|Возвраты|Баллы)$', 2) AS word,
+           regexp_extract(header, '^([0-9]{4}) ([А-Яа-я]+) (Начисления|Возвраты|Баллы)$', 3) AS kind_word
     FROM saved_report_cells
-    WHERE regexp_full_match(header, '[0-9]{4} \p{Cyrillic}+ (Начисления|Возвраты|Баллы)')),
+    WHERE regexp_full_match(header, '[0-9]{4} [А-Яа-я]+ (Начисления|Возвраты|Баллы)')),
 positioned AS (
     SELECT *, list_position(['Январь', 'Февраль', 'Март', 'Апрель', 'Май', 'Июнь', 'Июль',
                              'Август', 'Сентябрь', 'Октябрь', 'Ноябрь', 'Декабрь'],
@@ -24,7 +24,10 @@ saved_docs AS (SELECT DISTINCT cell_value AS doc_no FROM saved_report_cells
                WHERE header = 'Номер' AND cell_value IS NOT NULL),
 saved AS (
     SELECT doc_no, period, kind, sum(amount) AS saved_amount FROM saved_all
-    WHERE kind IN ('accrual', 'return') AND doc_no IS NOT NULL GROUP BY ALL),
+    WHERE kind IN ('accrual', 'return')
+      AND sheet_row IN (SELECT min(sheet_row) FROM saved_report_cells
+                        WHERE header = 'Номер' AND cell_value IS NOT NULL GROUP BY cell_value)
+    GROUP BY ALL),
 entries AS (
     WITH doc_rows AS (
         SELECT row_seq, doc_no, strptime(doc_date, '%d.%m.%Y %H:%M:%S') AS doc_ts, order_id,

@@ -1,9 +1,9 @@
 -- Sort key of every header of the old sheet: year, month number, kind rank.
 WITH h AS (
     SELECT DISTINCT header,
-           regexp_matches(header, '^[0-9]{4}\s*\p{Cyrillic}+') AS matched,
-           regexp_extract(header, '^([0-9]{4})\s*(\p{Cyrillic}+)', 1) AS y,
-           regexp_extract(header, '^([0-9]{4})\s*(\p{Cyrillic}+)', 2) AS word
+           regexp_matches(header, '^[0-9]{4}\s*[А-Яа-я]+') AS matched,
+           regexp_extract(header, '^([0-9]{4})\s*([А-Яа-я]+)', 1) AS y,
+           regexp_extract(header, '^([0-9]{4})\s*([А-Яа-я]+)', 2) AS word
     FROM saved_report_cells),
 m AS (
     SELECT *, list_position(['Январь', 'Февраль', 'Март', 'Апрель', 'Май', 'Июнь', 'Июль',

@@ -8,9 +8,9 @@ import pytest
 
 import oracle
 from payledger import sql
-from payledger.jobs import audits, core, ledger, monitoring, reports
+from payledger.jobs import audits, claims, core, ledger, monitoring, reports
 
-JOB_MODULES = [core, ledger, reports, audits, monitoring]
+JOB_MODULES = [core, ledger, reports, audits, claims, monitoring]
 
 
 def job_for(name):
