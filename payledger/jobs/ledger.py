@@ -19,7 +19,7 @@ from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
 from payledger.sources import ingest, saved_sheet
 from payledger.sources.document_table import DocumentTable
-from payledger.sources.ledger_store import LedgerStore, write_table
+from payledger.sources.ledger_store import LedgerStore, empty_ledger, write_table
 
 # The stored run of the incremental example: exports up to May 2025, then June.
 PRIOR_MONTH = dt.date(2025, 5, 1)
@@ -174,13 +174,18 @@ def replay_monthly_runs(spark: SparkSession, source_dir: str, out_dir: str | Non
 MIGRATION_MONTH = dt.date(2024, 4, 1)
 
 
-def store_imported_ledger(store: LedgerStore, imported: R.Ledger) -> R.Ledger:
-    """Write an imported ledger as the store's run 0 and commit it."""
-    run_dir = store.new_run_dir(0)
-    write_table(imported.entries.select(*R.ENTRY_COLUMNS), f"{run_dir}/entries")
-    write_table(imported.docs.select(*R.STATE_COLUMNS), f"{run_dir}/docs")
-    store.commit(0, run_dir, "imported sheet")
-    return store.read_run(run_dir, 0)
+def store_imported_ledger(store: LedgerStore, imported: R.Ledger, label: str = "imported sheet") -> R.Ledger:
+    """Write the ledger that a sheet holds as run 0 and commit it; its columns, zeros included, are its periods."""
+    run = store.new_run(0)
+    columns = imported.entries.select("period", "kind").distinct().collect()
+    totals = imported.entries.groupBy("doc_no").agg(F.sum("amount").alias("_total"))
+    nothing = F.array().cast("array<struct<period: date, kind: string, amount: decimal(18,2)>>")
+    docs = (imported.docs.join(totals, "doc_no", "left")
+            .withColumns({"total_settled": F.coalesce("_total", F.lit(0)).cast("decimal(18,2)"), "booked": nothing,
+                          "changed": F.lit(True), "rejudged": F.lit(True)}))
+    store.write_documents(run, docs)
+    store.write_entries(run, imported.entries.where("amount != 0"))
+    return store.commit(0, run, label, empty_ledger(store.spark), {(r.period, r.kind) for r in columns}, all_documents=True)
 
 
 def migrate_saved_ledger_run(spark: SparkSession, source_dir: str,

@@ -15,8 +15,8 @@ One run, given the stored ledger (empty on the first run), does:
 5. total the entries, compare with the marketplace amount, and mark
    auto-imported documents that a manager re-entered as cancelled.
 
-The plan is declarative throughout; the only materialisations are the
-run's own tables, which cut lineage between stages.
+A stored run writes what it changes and nothing else (see ``sources.ledger_store``): a document's new total is its
+stored one, less the entries that are replaced, plus the new ones.
 """
 
 from __future__ import annotations
@@ -34,15 +34,11 @@ from payledger.operators import documents as D
 from payledger.operators import orders as O
 from payledger.operators import settlements as S
 from payledger.operators import joins as J
-from payledger.sources.ledger_store import Ledger, LedgerStore, empty_ledger, write_table
+from payledger.sources.ledger_store import (BATCHES, DOC_COLUMNS, ENTRY_COLUMNS, MAX_DOCUMENT_RUNS, STATE_COLUMNS, Ledger,
+                                           LedgerStore, Period, empty_ledger, is_booked_in, write_table)
 
 POLICY_LAST = "last"
 POLICY_SUM = "sum"
-
-DOC_COLUMNS = ["doc_no", "doc_ts", "report_month", "order_id", "erp_amount",
-               "marketplace_amount", "order_status", "total_settled", "verdict", "author"]
-STATE_COLUMNS = DOC_COLUMNS + ["comment", "run_no", "row_seq", "export_file"]
-ENTRY_COLUMNS = ["doc_no", "period", "kind", "amount"]
 # Largest number of booked payout batches that is broadcast into the settlements join.
 MAX_BROADCAST_BATCHES = 1_000_000
 
@@ -60,23 +56,32 @@ def ledger_rows(prior: Ledger, new_docs: DataFrame, run_no: int) -> DataFrame:
     """Stored documents followed by the new export rows, all in ledger order.
 
     ``new_docs`` are typed ERP rows (see ``sources.ingest.erp_documents``);
-    they get ``run_no`` so they sort after everything stored.
+    they get ``run_no`` so they sort after everything stored.  A stored
+    document comes with its older versions, which ``first_rows`` leaves out.
     """
-    stored = prior.docs.select(*STATE_COLUMNS)
-    new = (new_docs.withColumn("run_no", F.lit(run_no))
+    stored = (prior.versions if prior.versions is not None else prior.docs).select(*STATE_COLUMNS)
+    new = (new_docs.withColumns({"run_no": F.lit(run_no), "version": F.lit(run_no)})
            .withColumn("comment", F.lit(None).cast("string")))
     return stored.unionByName(new, allowMissingColumns=True).select(*STATE_COLUMNS)
 
 
-def refreshed_documents(rows: DataFrame, rollup: DataFrame, roles: DataFrame) -> DataFrame:
+def first_rows(rows: DataFrame) -> DataFrame:
+    """The first ledger row of each document, in its newest version."""
+    return D.keep_first(rows, "doc_no", ["run_no", "row_seq", F.desc("version")])
+
+
+def refreshed_documents(rows: DataFrame, rollup: DataFrame, roles: DataFrame, booked: DataFrame | None = None) -> DataFrame:
     """First row per doc_no, refreshed from the rollup, with author role and manager counts.
 
+    ``rows`` are ledger rows, or first rows with further columns, which stay.
     A non-null rolled-up amount or status replaces the stored one; a null
-    leaves it.  ``order_points`` carries the order's points for booking.
-    Both order-level joins use the same spread key, so the documents are
-    shuffled once by order and the rollup and counts join in place.
+    leaves it.  ``order_points`` carries the order's points for booking, and
+    ``stored`` the values before the run.  ``booked`` (``order_id`` and
+    further columns) joins in place.  All order-level joins use the same
+    spread key, so the documents are shuffled once by order.
     """
-    docs = D.with_roles(D.keep_first(rows, "doc_no", ["run_no", "row_seq"]), roles)
+    extra = [c for c in rows.columns if c not in STATE_COLUMNS]
+    docs = D.with_roles(rows if extra else first_rows(rows), roles)
     docs = J.spread_null_keys(docs, "order_id")
     fields = J.as_join_side(rollup.select("order_id",
                                           F.col("marketplace_amount").alias("_new_amount"),
@@ -87,12 +92,15 @@ def refreshed_documents(rows: DataFrame, rollup: DataFrame, roles: DataFrame) ->
               .agg(F.count_if(F.col("role") == D.ROLE_MANAGER).alias("manager_docs")))
     keys = [J.JOIN_KEY, J.KEY_IS_NULL]
     docs = docs.join(fields, keys, "left").join(counts, keys, "left")
+    if booked is not None:
+        docs = docs.join(J.as_join_side(booked, "order_id"), keys, "left")
+        extra += [c for c in booked.columns if c != "order_id"]
+    judged = ["marketplace_amount", "order_status", "total_settled", "verdict"]
     return docs.select(
-        *[c for c in STATE_COLUMNS if c not in ("marketplace_amount", "order_status",
-                                                 "total_settled", "verdict")],
+        *[c for c in STATE_COLUMNS if c not in judged],
         F.coalesce("_new_amount", "marketplace_amount").alias("marketplace_amount"),
         F.coalesce("_new_status", "order_status").alias("order_status"),
-        "order_points", "role", "manager_docs")
+        "order_points", "role", "manager_docs", F.struct(*judged).alias("stored"), *extra)
 
 
 def booked_batches(rows: DataFrame, rollup: DataFrame, policy: str) -> DataFrame:
@@ -140,14 +148,17 @@ def merged_entries(prior: Ledger, fresh: DataFrame, touched: DataFrame) -> DataF
     return kept.select(*ENTRY_COLUMNS).unionByName(fresh.select(*ENTRY_COLUMNS))
 
 
+def judged(docs: DataFrame) -> DataFrame:
+    """Documents with ``total_settled`` get their verdict and the cancellation status."""
+    return (docs.withColumn("verdict", X.verdict("total_settled", "marketplace_amount"))
+            .withColumn("order_status", D.cancellation_status()))
+
+
 def judged_documents(docs: DataFrame, entries: DataFrame) -> DataFrame:
     """Totals from the entries, the verdict, and the cancellation status."""
     totals = entries.groupBy("doc_no").agg(F.sum("amount").alias("_total"))
-    judged = (docs.join(totals, "doc_no", "left")
-              .withColumn("total_settled", X.to_money(F.coalesce("_total", F.lit(0))))
-              .withColumn("verdict", X.verdict("total_settled", "marketplace_amount"))
-              .withColumn("order_status", D.cancellation_status()))
-    return judged.select(*STATE_COLUMNS)
+    total = X.to_money(F.coalesce("_total", F.lit(0)))
+    return judged(docs.join(totals, "doc_no", "left").withColumn("total_settled", total)).select(*STATE_COLUMNS)
 
 
 @dataclass
@@ -181,38 +192,85 @@ def reconcile_lazy(prior: Ledger, new_docs: DataFrame, lines: DataFrame, settlem
     return reconcile_rollup(prior, new_docs, O.order_rollup(lines), settlements, roles, params)
 
 
+def _batches_to_book(store: LedgerStore, run: str, prior: Ledger, rows: DataFrame, rollup: DataFrame,
+                     policy: str) -> tuple[DataFrame, set[dt.date], list[str] | None]:
+    """The batches a stored run books, their periods, and (sum policy) the runs that registered batches.
+
+    Under the sum policy a batch keeps the period with which a run first found it, and a period that comes up again is
+    booked from all of its batches, those of earlier runs included.
+    """
+    spark = store.spark
+    if policy != POLICY_SUM:
+        # One row per settlement month.
+        chosen = booked_batches(rows, rollup, policy).collect()
+        booked = spark.createDataFrame(chosen, "bank_order_id bigint, settlement_period date")
+        return F.broadcast(booked), {r.settlement_period for r in chosen}, None
+    found = write_table(booked_batches(rows, rollup, policy), store.path("discovered", run))
+    new = write_table(found.join(prior.batches, "bank_order_id", "left_anti"), store.path(BATCHES, run))
+    known = prior.batches.unionByName(new)
+    periods = {r.settlement_period for r in known.join(found.select("bank_order_id"), "bank_order_id", "left_semi")
+               .select("settlement_period").distinct().collect()}
+    booked = J.broadcast_if_bounded(known.where(F.col("settlement_period").isin(list(periods))), MAX_BROADCAST_BATCHES)
+    return booked, periods, [*(prior.commit.batch_runs if prior.commit else []), run]
+
+
+def document_updates(prior: Ledger, rows: DataFrame, rollup: DataFrame, sums: DataFrame, roles: DataFrame,
+                     touched: set[Period], params: RunParams) -> DataFrame:
+    """Every document's new values and the entries that the run books for it.
+
+    ``sums`` is the money per order, period and kind.  ``changed`` marks documents that are new or whose values moved,
+    ``rejudged`` those whose total, verdict or status did.
+    """
+    none = F.lit(0).cast(X.MONEY)
+    replaced = (prior.entries.where(is_booked_in(touched)).groupBy("doc_no").agg(F.sum("amount").alias("_replaced")))
+    # The first rows are placed by doc_no already, so this join moves only the entries.
+    docs = first_rows(rows).join(replaced, "doc_no", "left")
+    per_order = sums.groupBy("order_id").agg(F.collect_list(F.struct("period", "kind", "amount")).alias("_money"))
+    docs = refreshed_documents(docs, rollup, roles, per_order)
+    points = F.when(F.col("report_month") == params.points_month, F.array(F.struct(
+        X.points_period(params.points_month, params.as_of).alias("period"), F.lit(V.KIND_POINTS).alias("kind"),
+        F.col("order_points").alias("amount"))))
+    nothing = F.array().cast("array<struct<period: date, kind: string, amount: decimal(18,2)>>")
+    entries = F.filter(F.concat(F.coalesce("_money", nothing), F.coalesce(points, nothing)), lambda e: F.coalesce(e["amount"], none) != 0)
+    docs = docs.withColumn("booked", entries)
+    total = F.aggregate("booked", (F.coalesce("stored.total_settled", none) - F.coalesce("_replaced", none)).cast("decimal(38,2)"),
+                        lambda a, e: (a + e["amount"]).cast("decimal(38,2)"))
+    docs = judged(docs.withColumn("total_settled", X.to_money(total)))
+
+    def moved(*fields: str) -> F.Column:
+        return (F.col("run_no") == params.run_no) | ~F.struct(*fields).eqNullSafe(F.struct(*[F.col(f"stored.{f}") for f in fields]))
+
+    return (docs.withColumn("changed", moved("marketplace_amount", "order_status", "total_settled", "verdict"))
+            .withColumn("rejudged", moved("order_status", "total_settled", "verdict"))
+            .withColumn("version", F.when(F.col("changed"), params.run_no).otherwise(F.col("version"))))
+
+
 def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame | None,
                   settlements: DataFrame, roles: DataFrame, params: RunParams,
                   prior: Ledger | None = None, label: str = "",
                   rollup: DataFrame | None = None) -> Ledger:
     """Run once against the store's latest ledger and commit a new one.
 
-    The rollup and the refreshed documents are written into the run folder
-    first; the entries and the judged documents are computed from those
-    written tables, so each large input is scanned once per run and an
-    executor loss only repeats the current stage.  A rollup that was already
-    written (see ``operators.orders.window_rollups``) can be passed instead
-    of the lines.  ``settlements`` may be raw typed rows or their
-    per-(batch, order, kind) sums.
+    The rollup is written first, so the order lines are scanned once, and an executor loss repeats only the current
+    stage.  A rollup that was already written (see ``operators.orders.window_rollups``) can be passed instead of the
+    lines.  ``settlements`` may be raw typed rows or their per-(batch, order, kind) sums.
     """
     if prior is None:
         prior = store.latest_or_empty()
-    run_dir = store.new_run_dir(params.run_no)
+    run = store.new_run(params.run_no)
     rows = ledger_rows(prior, new_docs, params.run_no)
     if rollup is None:
-        rollup = write_table(O.order_rollup(lines), f"{run_dir}/_stage/rollup")
-    docs = write_table(refreshed_documents(rows, rollup, roles), f"{run_dir}/_stage/docs")
-    booked = booked_batches(rows, rollup, params.policy)
-    if params.policy == POLICY_SUM:
-        # Every discovered batch: written once, then broadcast if its size allows.
-        booked = J.broadcast_if_bounded(write_table(booked, f"{run_dir}/_stage/booked"),
-                                        MAX_BROADCAST_BATCHES)
-    entries = merged_entries(prior, new_entries(docs, settlements, booked, params),
-                             touched_periods(booked, params))
-    entries = write_table(entries, f"{run_dir}/entries")
-    write_table(judged_documents(docs, entries), f"{run_dir}/docs")
-    store.commit(params.run_no, run_dir, label)
-    return store.read_run(run_dir, params.run_no)
+        rollup = write_table(O.order_rollup(lines), store.path("rollups", run))
+    booked, periods, batch_runs = _batches_to_book(store, run, prior, rows, rollup, params.policy)
+    touched = {(period, kind) for period in periods for kind in (V.KIND_ACCRUAL, V.KIND_RETURN)}
+    touched.add((params.as_of.replace(month=params.points_month, day=1), V.KIND_POINTS))
+    updates = document_updates(prior, rows, rollup, S.order_period_sums(settlements, booked), roles, touched, params)
+    # Now and then all documents are written, so that readers don't look for them in ever more runs.
+    everything = prior.commit is None or len(prior.commit.document_runs) >= MAX_DOCUMENT_RUNS
+    updates = updates.withColumn("changed", F.lit(True)) if everything else updates.where(F.col("changed") | (F.size("booked") > 0))
+    written = store.write_documents(run, updates)
+    store.write_entries(run, written.select("doc_no", F.inline("booked")))
+    return store.commit(params.run_no, run, label, prior, touched, everything, batch_runs)
 
 
 def first_run(new_docs: DataFrame, lines: DataFrame, settlements: DataFrame, roles: DataFrame,

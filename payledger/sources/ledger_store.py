@@ -1,51 +1,88 @@
-"""The ledger's storage: one folder per run and a commit log.
-
-A run writes its tables into a new folder ``runs/run-<n>-<id>/``.  Only
-after every table is written does it append one row to the commit log
-``_commits``; Spark's job commit makes that append all-or-nothing.  Readers
-take the latest run listed in the log, so they see either the previous
-complete ledger or the new complete one, never a half-written run.  A run
-that stopped midway leaves an uncommitted folder that nothing reads, and a
-restart simply writes the run again into a fresh folder.
+"""The ledger's storage: what each run changed, and a log that says which parts make up a ledger.
+
+A run writes only what it changes: the documents whose values moved (``documents/run=<run>/``), and the entries of the
+periods and kinds it booked (``entries/run=<run>/period=<month>/kind=<kind>/``).  Everything else stays where an
+earlier run wrote it.  After all tables are written, the run appends one row to the commit log ``_commits`` that lists
+the parts of the new ledger; Spark's job commit makes that append all-or-nothing.
+
+Readers take the parts listed by the latest row, so they see either the previous complete ledger or the new one, never
+a half-written run.  A run that stopped midway leaves parts that no row lists, and a restart writes them anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.operators.documents import keep_first
 from payledger.session import is_missing_path
 
-DOCS = "docs"
+DOCUMENTS = "documents"
 ENTRIES = "entries"
+BATCHES = "batches"
 
+# ``version`` is the run that last changed the document; ``run_no`` and ``row_seq`` are its place in the ledger.
 DOC_SCHEMA = ("doc_no string, doc_ts timestamp_ntz, report_month int, order_id bigint, "
               "erp_amount decimal(18,2), marketplace_amount decimal(18,2), order_status string, "
               "total_settled decimal(18,2), verdict string, author string, comment string, "
-              "run_no int, row_seq bigint, export_file string")
+              "run_no int, row_seq bigint, export_file string, version int")
 ENTRY_SCHEMA = "doc_no string, period date, kind string, amount decimal(18,2)"
-COMMIT_SCHEMA = "run_no int, run_dir string, label string, committed_at timestamp"
+BATCH_SCHEMA = "bank_order_id bigint, settlement_period date"
+# What a run writes for each document it looked at: its values, its new entries, and whether the values moved.
+UPDATE_SCHEMA = (f"{DOC_SCHEMA}, booked array<struct<period: date, kind: string, amount: decimal(18,2)>>, "
+                 "changed boolean, rejudged boolean")
+COMMIT_SCHEMA = ("run_no int, run string, label string, committed_at timestamp, document_runs array<string>, "
+                 "batch_runs array<string>, entry_parts array<struct<period: date, kind: string, run: string>>")
+
+# After so many runs a document's newest version is looked for in too many places; the next run then writes all documents.
+MAX_DOCUMENT_RUNS = 12
+
+DOC_COLUMNS = ["doc_no", "doc_ts", "report_month", "order_id", "erp_amount", "marketplace_amount", "order_status",
+               "total_settled", "verdict", "author"]
+STATE_COLUMNS = [*DOC_COLUMNS, "comment", "run_no", "row_seq", "export_file", "version"]
+ENTRY_COLUMNS = ["doc_no", "period", "kind", "amount"]
+
+Period = tuple[dt.date, str]
 
 
 @dataclass
 class Ledger:
-    """Ledger documents (one row per doc_no) and their booked entries."""
+    """Ledger documents (one row per doc_no) and their booked entries.
+
+    A stored ledger also knows its parts: ``versions`` (rows of ``docs`` together with older versions of them),
+    the run that holds each period and kind, and the payout batches with the period they were first found for.
+    """
     docs: DataFrame
     entries: DataFrame
     run_no: int = 0
+    versions: DataFrame | None = None
+    commit: Row | None = None
+    batches: DataFrame | None = None
+
+    @property
+    def parts(self) -> dict[Period, str]:
+        return {(p.period, p.kind): p.run for p in self.commit.entry_parts} if self.commit else {}
 
 
 def empty_ledger(spark: SparkSession) -> Ledger:
-    return Ledger(spark.createDataFrame([], DOC_SCHEMA), spark.createDataFrame([], ENTRY_SCHEMA), 0)
+    return Ledger(spark.createDataFrame([], DOC_SCHEMA), spark.createDataFrame([], ENTRY_SCHEMA), 0,
+                  batches=spark.createDataFrame([], BATCH_SCHEMA))
+
+
+def is_booked_in(periods: Collection[Period]) -> Column:
+    """Whether an entry's period and kind are among the given ones; reaches the scan as a filter on folders."""
+    return F.concat_ws("|", F.col("period").cast("string"), "kind").isin([f"{p.isoformat()}|{kind}" for p, kind in periods])
 
 
 class LedgerStore:
-    """Run folders plus a commit log under one root folder."""
+    """The parts of all runs and their commit log under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,28 +92,23 @@ class LedgerStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame | None:
+    def path(self, table: str, run: str) -> str:
+        return f"{self.root}/{table}/run={run}"
+
+    def commits(self) -> list[Row]:
+        """All committed runs, newest first: a short list, one row per run."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
         except AnalysisException as error:
             if not is_missing_path(error):
                 raise
-            return None
-
-    def latest_commit(self):
-        """The newest committed run (a Row), or None when nothing is committed."""
-        log = self.commits()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("run_no").desc(), F.col("committed_at").desc()).limit(1).collect()
-        return rows[0] if rows else None
+            return []
+        return sorted(log.collect(), key=lambda c: (c.run_no, c.committed_at), reverse=True)
 
     def latest(self) -> Ledger | None:
         """The latest complete ledger, or None on a first run."""
-        commit = self.latest_commit()
-        if commit is None:
-            return None
-        return self.read_run(commit.run_dir, commit.run_no)
+        commits = self.commits()
+        return self.read(commits[0]) if commits else None
 
     def latest_or_empty(self) -> Ledger:
         return self.latest() or empty_ledger(self.spark)
@@ -87,24 +119,66 @@ class LedgerStore:
         That is the latest one, unless the same run made it: a rerun starts
         where the first attempt did, so it comes to the same result.
         """
-        log = self.commits()
-        newest = log.orderBy(F.col("run_no").desc(), F.col("committed_at").desc()).collect() if log is not None else []
-        other = next((c for c in newest if c.label != label), None)
-        return self.read_run(other.run_dir, other.run_no) if other else empty_ledger(self.spark)
-
-    def read_run(self, run_dir: str, run_no: int) -> Ledger:
-        reader = self.spark.read
-        return Ledger(reader.schema(DOC_SCHEMA).parquet(f"{run_dir}/{DOCS}"),
-                      reader.schema(ENTRY_SCHEMA).parquet(f"{run_dir}/{ENTRIES}"), run_no)
-
-    def new_run_dir(self, run_no: int) -> str:
-        return f"{self.root}/runs/run-{run_no:05d}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, run_no: int, run_dir: str, label: str = "") -> None:
-        """Mark a run complete; call only after all of its tables are written."""
-        row = [(run_no, run_dir, label, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
+        other = next((c for c in self.commits() if c.label != label), None)
+        return self.read(other) if other else empty_ledger(self.spark)
+
+    def before_month(self, month: dt.date) -> Ledger:
+        """The ledger as the last run before ``month`` left it; runs that aren't named for a month come first."""
+        earlier = next((c for c in self.commits() if c.label < month.isoformat() or not c.label[:1].isdigit()), None)
+        return self.read(earlier) if earlier else empty_ledger(self.spark)
+
+    def read(self, commit: Row) -> Ledger:
+        """The ledger made of the parts that a row of the commit log lists."""
+        versions = self.updates(commit.document_runs).where("changed").select(*STATE_COLUMNS)
+        docs = versions if len(commit.document_runs) == 1 else keep_first(versions, "doc_no", [F.desc("version")])
+        return Ledger(docs, self._entries(commit), commit.run_no, versions, commit, self._batches(commit.batch_runs))
+
+    def updates(self, runs: Sequence[str]) -> DataFrame:
+        """What the given runs wrote about documents."""
+        return self.spark.read.schema(UPDATE_SCHEMA).parquet(*[self.path(DOCUMENTS, run) for run in runs])
+
+    def _entries(self, commit: Row) -> DataFrame:
+        by_run: dict[str, list[Period]] = {}
+        for part in commit.entry_parts:
+            by_run.setdefault(part.run, []).append((part.period, part.kind))
+        if not by_run:
+            return self.spark.createDataFrame([], ENTRY_SCHEMA)
+        held = reduce(lambda a, b: a | b, [(F.col("run") == run) & is_booked_in(parts) for run, parts in by_run.items()])
+        return (self.spark.read.schema(f"{ENTRY_SCHEMA}, run string").option("basePath", f"{self.root}/{ENTRIES}")
+                .parquet(*[self.path(ENTRIES, run) for run in by_run]).where(held).select(*ENTRY_COLUMNS))
+
+    def _batches(self, runs: Sequence[str]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], BATCH_SCHEMA)
+        return self.spark.read.schema(BATCH_SCHEMA).parquet(*[self.path(BATCHES, run) for run in runs])
+
+    def new_run(self, run_no: int) -> str:
+        return f"{run_no:05d}-{uuid.uuid4().hex[:12]}"
+
+    def write_documents(self, run: str, updates: DataFrame) -> DataFrame:
+        return write_table(updates.select(*STATE_COLUMNS, "booked", "changed", "rejudged"), self.path(DOCUMENTS, run))
+
+    def write_entries(self, run: str, entries: DataFrame) -> None:
+        """Write a run's entries, one folder per period and kind; large ones are split by their measured size."""
+        (entries.select(*ENTRY_COLUMNS).hint("rebalance", "period", "kind")
+         .write.mode("errorifexists").partitionBy("period", "kind").parquet(self.path(ENTRIES, run)))
+
+    def commit(self, run_no: int, run: str, label: str, prior: Ledger, touched: Collection[Period],
+               all_documents: bool = False, batch_runs: Sequence[str] | None = None) -> Ledger:
+        """Make a run's parts the latest ledger, together with those of ``prior`` that it didn't replace.
+
+        Call only after all of the run's tables are written.
+        """
+        parts = prior.parts | dict.fromkeys(touched, run)
+        earlier = [] if all_documents or prior.commit is None else list(prior.commit.document_runs)
+        if batch_runs is None:
+            batch_runs = list(prior.commit.batch_runs) if prior.commit else []
+        row = Row(run_no=run_no, run=run, label=label, committed_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                  document_runs=[*earlier, run], batch_runs=list(batch_runs),
+                  entry_parts=[Row(period=period, kind=kind, run=owner) for (period, kind), owner in sorted(parts.items())])
+        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.commit_log))
+        return self.read(row)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from payledger.plans import publish
 from payledger.plans import reconcile as R
 from payledger.sources import saved_sheet
 from payledger.sources.document_table import DocumentTable
-from payledger.sources.ledger_store import LedgerStore, write_table
+from payledger.sources.ledger_store import LedgerStore
 
 
 def rows(df):
@@ -29,8 +29,8 @@ def test_uncommitted_run_is_invisible(spark, small_dir, scratch):
                                inp.erp_docs_of_months(last=ledger.PRIOR_MONTH))
     committed = rows(first.docs)
     # A later attempt writes tables but stops before committing.
-    partial = store.new_run_dir(2)
-    write_table(first.docs.limit(3), f"{partial}/docs")
+    partial = store.updates(first.commit.document_runs).limit(3).withColumn("version", F.lit(2))
+    store.write_documents(store.new_run(2), partial)
     latest = store.latest()
     assert latest.run_no == 1 and rows(latest.docs) == committed
 
