@@ -16,6 +16,7 @@ from payledger.operators import settlements as S
 from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
 from payledger.sources import ingest
+from payledger.sources.versioned_table import VersionedTable
 
 # Parameters of the first reconciliation run: the points month and the run date.
 FIRST_RUN = R.RunParams(points_month=11, as_of=dt.date(2025, 12, 31))
@@ -138,3 +139,8 @@ def document_entries(spark: SparkSession, source_dir: str,
 def first_run_ledger(inp: Inputs, params: R.RunParams = FIRST_RUN):
     """The first run's ledger as one lazy plan, for reports built on it."""
     return R.first_run(inp.erp_docs(), inp.lines(), inp.settlements(), inp.roles(), params)
+
+
+def record_report_ids(manifest: VersionedTable, answers: DataFrame) -> DataFrame:
+    """Enter the marketplace's answers into the stored manifest, which later runs read their report ids from."""
+    return manifest.replace(B.record_answers(manifest.read(), answers))

@@ -85,3 +85,15 @@ def extend_manifest(manifest: DataFrame, resolved: DataFrame, requested_at) -> D
                    F.lit(requested_at).cast("timestamp_ntz").alias("requested_at")))
     return manifest.select("bank_order_id", "report_id",
                            F.col("requested_at").cast("timestamp_ntz")).unionByName(new)
+
+
+def record_answers(manifest: DataFrame, answers: DataFrame) -> DataFrame:
+    """Manifest after the marketplace answered: an id fills an empty one, and nothing else changes.
+
+    ``answers`` has ``bank_order_id`` and ``report_id`` (null: the request failed), in any order and with repeats; of
+    several ids for one batch the least counts.  An answer for an unlisted batch adds it.
+    """
+    stored = manifest.select("bank_order_id", F.col("report_id").alias("stored_id"), F.col("requested_at").cast("timestamp_ntz"))
+    return (stored.unionByName(answers.select("bank_order_id", F.col("report_id").alias("new_id")), allowMissingColumns=True)
+            .groupBy("bank_order_id")
+            .agg(F.coalesce(F.min("stored_id"), F.min("new_id")).alias("report_id"), F.min("requested_at").alias("requested_at")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,48 +73,58 @@ def months_before(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
 
 
-def report_window(raw_lines: DataFrame, as_of: dt.date,
-                  campaigns: Sequence[int] = MAIN_CAMPAIGNS, months: int = 3) -> DataFrame:
-    """Order lines a monthly run fetches: chosen shops, trailing ``months`` months.
+@dataclass(frozen=True)
+class FetchWindow:
+    """Which order lines a monthly run fetches: shops (None: every line, also without a shop) and trailing months."""
+    campaigns: tuple[int, ...] | None = MAIN_CAMPAIGNS
+    months: int = 3
+
+    def has_campaign(self) -> F.Column:
+        return F.lit(True) if self.campaigns is None else F.coalesce(F.col("campaign_id").isin(list(self.campaigns)), F.lit(False))
+
+
+def report_window(raw_lines: DataFrame, as_of: dt.date, window: FetchWindow = FetchWindow()) -> DataFrame:
+    """Order lines a monthly run fetches: chosen shops, trailing months.
 
     Both ends are whole calendar days and inclusive.  The bounds are
     timestamp literals on the raw column, so the filter reaches the scan.
     """
-    start = months_before(as_of, months)
+    start = months_before(as_of, window.months)
     end = as_of + dt.timedelta(days=1)
     return raw_lines.where(
-        F.col("campaign_id").isin(list(campaigns))
+        window.has_campaign()
         & (F.col("order_date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
         & (F.col("order_date") < F.lit(end.isoformat()).cast("timestamp_ntz")))
 
 
-def window_start(as_of: F.Column, months: int) -> F.Column:
-    """Same calendar day ``months`` earlier, clamped to the month's end (as ``add_months``)."""
-    return F.add_months(as_of, -months)
-
-
-def window_rollups(raw_lines: DataFrame, window_months: Sequence[dt.date],
-                   campaigns: Sequence[int] = MAIN_CAMPAIGNS, months: int = 3) -> DataFrame:
-    """Order rollups of many monthly fetch windows in one pass over the lines.
+def window_rollups(raw_lines: DataFrame, run_months: Sequence[dt.date], windows: Sequence[FetchWindow] = (FetchWindow(),)) -> DataFrame:
+    """Order rollups of many monthly runs and fetch windows in one pass over the lines.
 
-    The window of month M covers order days from M's last day minus
-    ``months`` months through M's last day.  A line dated D can only fall in
-    the windows of D's month and the ``months`` months after it, so each line
-    is copied at most ``months + 1`` times before the exact check, instead of
-    scanning all lines once per month.  Returns the rollup columns plus
-    ``window_month`` (first day of M).
+    The run of month M fetches order days from M's last day minus the window's
+    months through M's last day.  A line dated D can only be fetched by the
+    runs of D's month and as many after it, so each line is copied at most so
+    often per window before the exact check, instead of scanning all lines
+    once per run.  Returns the rollup columns plus ``window`` (position in
+    ``windows``) and ``window_month`` (first day of M).
     """
-    wanted = [m.isoformat() for m in window_months]
-    day = F.col("order_date").cast("date")
-    typed = ingest.order_lines(
-        raw_lines.where(F.col("campaign_id").isin(list(campaigns)) & F.col("order_date").isNotNull())
-        .select(*ingest.LINE_COLUMNS))
-    candidates = (typed.withColumn("_day", day)
-                  .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months))))
-                  .withColumn("window_month", F.add_months(F.trunc("_day", "month"), F.col("_k")))
-                  .withColumn("_end", F.last_day("window_month"))
-                  .where(F.col("window_month").isin(wanted)
-                         & (F.col("_day") >= window_start(F.col("_end"), months))
-                         & (F.col("_day") <= F.col("_end"))))
-    rolled = order_rollup_by(candidates, ["window_month"])
-    return rolled
+    wanted = [m.isoformat() for m in run_months]
+    fetched = F.lit(False)
+    for window in windows:
+        fetched = fetched | window.has_campaign()
+    typed = ingest.order_lines(raw_lines.where(F.col("order_date").isNotNull() & fetched).select(*ingest.LINE_COLUMNS))
+    nowhere = F.array().cast("array<struct<window: int, back: int, months: int>>")
+
+    def candidates(at: int, window: FetchWindow) -> F.Column:
+        runs = F.transform(F.sequence(F.lit(0), F.lit(window.months)), lambda back: F.struct(
+            F.lit(at).alias("window"), back.alias("back"), F.lit(window.months).alias("months")))
+        return F.when(window.has_campaign(), runs).otherwise(nowhere)
+
+    copied = (typed.withColumn("_day", F.col("order_date").cast("date"))
+              .withColumn("_run", F.explode(F.concat(*[candidates(at, window) for at, window in enumerate(windows)])))
+              .withColumn("window", F.col("_run.window"))
+              .withColumn("window_month", F.add_months(F.trunc("_day", "month"), F.col("_run.back")))
+              .withColumn("_end", F.last_day("window_month"))
+              .where(F.col("window_month").isin(wanted)
+                     & (F.col("_day") >= F.add_months("_end", -F.col("_run.months")))
+                     & (F.col("_day") <= F.col("_end"))))
+    return order_rollup_by(copied, ["window", "window_month"])

@@ -113,6 +113,14 @@ def audit_sample(docs: DataFrame, fraction: float = 0.01, seed: int = 7) -> Data
             .select("doc_no", "verdict", "order_id", "marketplace_amount", "total_settled"))
 
 
+def verdict_totals(docs: DataFrame) -> DataFrame:
+    """Documents of each verdict, with what was billed and settled for them; documents of one order count in full."""
+    return (docs.groupBy("verdict")
+            .agg(F.count("*").alias("n_docs"),
+                 X.to_money(F.coalesce(F.sum("marketplace_amount"), F.lit(0))).alias("marketplace_total"),
+                 X.to_money(F.coalesce(F.sum("total_settled"), F.lit(0))).alias("settled_total")))
+
+
 def period_pivot(docs: DataFrame, entries: DataFrame, months: list[dt.date]) -> DataFrame:
     """One column per month and kind, zero-filled, for every document."""
     names = [f"y{m.year}_{m.month:02d}_{k}" for m in months for k in V.KINDS]

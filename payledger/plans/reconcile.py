@@ -43,6 +43,13 @@ POLICY_SUM = "sum"
 MAX_BROADCAST_BATCHES = 1_000_000
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What staff choose for their monthly runs: the order lines to fetch, and how batches of one period are booked."""
+    window: O.FetchWindow = O.FetchWindow()
+    policy: str = POLICY_LAST
+
+
 @dataclass(frozen=True)
 class RunParams:
     """Parameters of one monthly run."""

@@ -12,6 +12,7 @@ a half-written run.  A run that stopped midway leaves parts that no row lists, a
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -137,6 +138,10 @@ class LedgerStore:
         """What the given runs wrote about documents."""
         return self.spark.read.schema(UPDATE_SCHEMA).parquet(*[self.path(DOCUMENTS, run) for run in runs])
 
+    def rejudged(self, ledger: Ledger) -> DataFrame:
+        """Documents that the run behind a stored ledger added, or whose total, verdict or status it changed."""
+        return self.updates([ledger.commit.run]).where("rejudged").select(*STATE_COLUMNS)
+
     def _entries(self, commit: Row) -> DataFrame:
         by_run: dict[str, list[Period]] = {}
         for part in commit.entry_parts:
@@ -176,8 +181,8 @@ class LedgerStore:
         row = Row(run_no=run_no, run=run, label=label, committed_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                   document_runs=[*earlier, run], batch_runs=list(batch_runs),
                   entry_parts=[Row(period=period, kind=kind, run=owner) for (period, kind), owner in sorted(parts.items())])
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.commit_log))
+        line = json.dumps(row.asDict(recursive=True), default=lambda day: day.isoformat())
+        self.spark.range(1, numPartitions=1).select(F.lit(line).alias("value")).write.mode("append").text(self.commit_log)
         return self.read(row)
 
 
