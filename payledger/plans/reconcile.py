@@ -35,7 +35,7 @@ from payledger.operators import orders as O
 from payledger.operators import settlements as S
 from payledger.operators import joins as J
 from payledger.sources.ledger_store import (BATCHES, DOC_COLUMNS, ENTRY_COLUMNS, MAX_DOCUMENT_RUNS, STATE_COLUMNS, Ledger,
-                                           LedgerStore, Period, empty_ledger, is_booked_in, write_table)
+                                           LedgerStore, Period, StoredLedger, empty_ledger, write_table)
 
 POLICY_LAST = "last"
 POLICY_SUM = "sum"
@@ -66,7 +66,7 @@ def ledger_rows(prior: Ledger, new_docs: DataFrame, run_no: int) -> DataFrame:
     they get ``run_no`` so they sort after everything stored.  A stored
     document comes with its older versions, which ``first_rows`` leaves out.
     """
-    stored = (prior.versions if prior.versions is not None else prior.docs).select(*STATE_COLUMNS)
+    stored = prior.versions.select(*STATE_COLUMNS)
     new = (new_docs.withColumns({"run_no": F.lit(run_no), "version": F.lit(run_no)})
            .withColumn("comment", F.lit(None).cast("string")))
     return stored.unionByName(new, allowMissingColumns=True).select(*STATE_COLUMNS)
@@ -200,8 +200,8 @@ def reconcile_lazy(prior: Ledger, new_docs: DataFrame, lines: DataFrame, settlem
 
 
 def _batches_to_book(store: LedgerStore, run: str, prior: Ledger, rows: DataFrame, rollup: DataFrame,
-                     policy: str) -> tuple[DataFrame, set[dt.date], list[str] | None]:
-    """The batches a stored run books, their periods, and (sum policy) the runs that registered batches.
+                     policy: str) -> tuple[DataFrame, set[dt.date]]:
+    """The batches a stored run books, and their periods.
 
     Under the sum policy a batch keeps the period with which a run first found it, and a period that comes up again is
     booked from all of its batches, those of earlier runs included.
@@ -211,14 +211,14 @@ def _batches_to_book(store: LedgerStore, run: str, prior: Ledger, rows: DataFram
         # One row per settlement month.
         chosen = booked_batches(rows, rollup, policy).collect()
         booked = spark.createDataFrame(chosen, "bank_order_id bigint, settlement_period date")
-        return F.broadcast(booked), {r.settlement_period for r in chosen}, None
+        return F.broadcast(booked), {r.settlement_period for r in chosen}
     found = write_table(booked_batches(rows, rollup, policy), store.path("discovered", run))
-    new = write_table(found.join(prior.batches, "bank_order_id", "left_anti"), store.path(BATCHES, run))
-    known = prior.batches.unionByName(new)
+    earlier = prior.batches if isinstance(prior, StoredLedger) else store.batches([])
+    known = earlier.unionByName(write_table(found.join(earlier, "bank_order_id", "left_anti"), store.path(BATCHES, run)))
     periods = {r.settlement_period for r in known.join(found.select("bank_order_id"), "bank_order_id", "left_semi")
                .select("settlement_period").distinct().collect()}
     booked = J.broadcast_if_bounded(known.where(F.col("settlement_period").isin(list(periods))), MAX_BROADCAST_BATCHES)
-    return booked, periods, [*(prior.commit.batch_runs if prior.commit else []), run]
+    return booked, periods
 
 
 def document_updates(prior: Ledger, rows: DataFrame, rollup: DataFrame, sums: DataFrame, roles: DataFrame,
@@ -229,7 +229,7 @@ def document_updates(prior: Ledger, rows: DataFrame, rollup: DataFrame, sums: Da
     ``rejudged`` those whose total, verdict or status did.
     """
     none = F.lit(0).cast(X.MONEY)
-    replaced = (prior.entries.where(is_booked_in(touched)).groupBy("doc_no").agg(F.sum("amount").alias("_replaced")))
+    replaced = (prior.entries_of(touched).groupBy("doc_no").agg(F.sum("amount").alias("_replaced")))
     # The first rows are placed by doc_no already, so this join moves only the entries.
     docs = first_rows(rows).join(replaced, "doc_no", "left")
     per_order = sums.groupBy("order_id").agg(F.collect_list(F.struct("period", "kind", "amount")).alias("_money"))
@@ -268,16 +268,17 @@ def reconcile_run(store: LedgerStore, new_docs: DataFrame, lines: DataFrame | No
     rows = ledger_rows(prior, new_docs, params.run_no)
     if rollup is None:
         rollup = write_table(O.order_rollup(lines), store.path("rollups", run))
-    booked, periods, batch_runs = _batches_to_book(store, run, prior, rows, rollup, params.policy)
+    booked, periods = _batches_to_book(store, run, prior, rows, rollup, params.policy)
     touched = {(period, kind) for period in periods for kind in (V.KIND_ACCRUAL, V.KIND_RETURN)}
     touched.add((params.as_of.replace(month=params.points_month, day=1), V.KIND_POINTS))
     updates = document_updates(prior, rows, rollup, S.order_period_sums(settlements, booked), roles, touched, params)
     # Now and then all documents are written, so that readers don't look for them in ever more runs.
-    everything = prior.commit is None or len(prior.commit.document_runs) >= MAX_DOCUMENT_RUNS
+    everything = not isinstance(prior, StoredLedger) or len(prior.commit.document_runs) >= MAX_DOCUMENT_RUNS
     updates = updates.withColumn("changed", F.lit(True)) if everything else updates.where(F.col("changed") | (F.size("booked") > 0))
     written = store.write_documents(run, updates)
     store.write_entries(run, written.select("doc_no", F.inline("booked")))
-    return store.commit(params.run_no, run, label, prior, touched, everything, batch_runs)
+    return store.commit(params.run_no, run, label, prior, touched, everything,
+                        new_batches=params.policy == POLICY_SUM)
 
 
 def first_run(new_docs: DataFrame, lines: DataFrame, settlements: DataFrame, roles: DataFrame,

@@ -14,9 +14,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -55,26 +55,60 @@ Period = tuple[dt.date, str]
 
 @dataclass
 class Ledger:
-    """Ledger documents (one row per doc_no) and their booked entries.
-
-    A stored ledger also knows its parts: ``versions`` (rows of ``docs`` together with older versions of them),
-    the run that holds each period and kind, and the payout batches with the period they were first found for.
-    """
+    """Ledger documents (one row per doc_no) and their booked entries."""
     docs: DataFrame
     entries: DataFrame
     run_no: int = 0
-    versions: DataFrame | None = None
-    commit: Row | None = None
-    batches: DataFrame | None = None
+
+    @property
+    def versions(self) -> DataFrame:
+        """The documents, perhaps together with older versions of them."""
+        return self.docs
+
+    def entries_of(self, periods: Collection[Period]) -> DataFrame:
+        return self.entries.where(is_booked_in(periods))
+
+
+class StoredLedger(Ledger):
+    """The ledger that a row of the commit log lists.  Its tables are looked up when they are first used."""
+
+    def __init__(self, store: LedgerStore, commit: Row):
+        self.store, self.commit, self.run_no = store, commit, commit.run_no
 
     @property
     def parts(self) -> dict[Period, str]:
-        return {(p.period, p.kind): p.run for p in self.commit.entry_parts} if self.commit else {}
+        """The run that holds each period and kind."""
+        return {(p.period, p.kind): p.run for p in self.commit.entry_parts}
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self.store.updates(self.commit.document_runs).where("changed").select(*STATE_COLUMNS)
+
+    @cached_property
+    def docs(self) -> DataFrame:
+        newest_only = len(self.commit.document_runs) == 1
+        return self.versions if newest_only else keep_first(self.versions, "doc_no", [F.desc("version")])
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return self.entries_of(self.parts)
+
+    def entries_of(self, periods: Collection[Period]) -> DataFrame:
+        """Entries of these periods and kinds, read from nothing but their own folders."""
+        by_run: dict[str, list[Period]] = {}
+        for period, run in self.parts.items():
+            if period in periods:
+                by_run.setdefault(run, []).append(period)
+        return self.store.entries(by_run)
+
+    @cached_property
+    def batches(self) -> DataFrame:
+        """Payout batches that runs under the sum policy found, with the period each was first found for."""
+        return self.store.batches(self.commit.batch_runs)
 
 
 def empty_ledger(spark: SparkSession) -> Ledger:
-    return Ledger(spark.createDataFrame([], DOC_SCHEMA), spark.createDataFrame([], ENTRY_SCHEMA), 0,
-                  batches=spark.createDataFrame([], BATCH_SCHEMA))
+    return Ledger(spark.createDataFrame([], DOC_SCHEMA), spark.createDataFrame([], ENTRY_SCHEMA))
 
 
 def is_booked_in(periods: Collection[Period]) -> Column:
@@ -106,10 +140,10 @@ class LedgerStore:
             return []
         return sorted(log.collect(), key=lambda c: (c.run_no, c.committed_at), reverse=True)
 
-    def latest(self) -> Ledger | None:
+    def latest(self) -> StoredLedger | None:
         """The latest complete ledger, or None on a first run."""
         commits = self.commits()
-        return self.read(commits[0]) if commits else None
+        return StoredLedger(self, commits[0]) if commits else None
 
     def latest_or_empty(self) -> Ledger:
         return self.latest() or empty_ledger(self.spark)
@@ -121,38 +155,31 @@ class LedgerStore:
         where the first attempt did, so it comes to the same result.
         """
         other = next((c for c in self.commits() if c.label != label), None)
-        return self.read(other) if other else empty_ledger(self.spark)
+        return StoredLedger(self, other) if other else empty_ledger(self.spark)
 
     def before_month(self, month: dt.date) -> Ledger:
         """The ledger as the last run before ``month`` left it; runs that aren't named for a month come first."""
         earlier = next((c for c in self.commits() if c.label < month.isoformat() or not c.label[:1].isdigit()), None)
-        return self.read(earlier) if earlier else empty_ledger(self.spark)
-
-    def read(self, commit: Row) -> Ledger:
-        """The ledger made of the parts that a row of the commit log lists."""
-        versions = self.updates(commit.document_runs).where("changed").select(*STATE_COLUMNS)
-        docs = versions if len(commit.document_runs) == 1 else keep_first(versions, "doc_no", [F.desc("version")])
-        return Ledger(docs, self._entries(commit), commit.run_no, versions, commit, self._batches(commit.batch_runs))
+        return StoredLedger(self, earlier) if earlier else empty_ledger(self.spark)
 
     def updates(self, runs: Sequence[str]) -> DataFrame:
         """What the given runs wrote about documents."""
         return self.spark.read.schema(UPDATE_SCHEMA).parquet(*[self.path(DOCUMENTS, run) for run in runs])
 
-    def rejudged(self, ledger: Ledger) -> DataFrame:
+    def rejudged(self, ledger: StoredLedger) -> DataFrame:
         """Documents that the run behind a stored ledger added, or whose total, verdict or status it changed."""
         return self.updates([ledger.commit.run]).where("rejudged").select(*STATE_COLUMNS)
 
-    def _entries(self, commit: Row) -> DataFrame:
-        by_run: dict[str, list[Period]] = {}
-        for part in commit.entry_parts:
-            by_run.setdefault(part.run, []).append((part.period, part.kind))
+    def entries(self, by_run: Mapping[str, Collection[Period]]) -> DataFrame:
+        """Entries of the periods and kinds listed for each run."""
         if not by_run:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
         held = reduce(lambda a, b: a | b, [(F.col("run") == run) & is_booked_in(parts) for run, parts in by_run.items()])
         return (self.spark.read.schema(f"{ENTRY_SCHEMA}, run string").option("basePath", f"{self.root}/{ENTRIES}")
                 .parquet(*[self.path(ENTRIES, run) for run in by_run]).where(held).select(*ENTRY_COLUMNS))
 
-    def _batches(self, runs: Sequence[str]) -> DataFrame:
+    def batches(self, runs: Sequence[str]) -> DataFrame:
+        """Payout batches that the given runs registered."""
         if not runs:
             return self.spark.createDataFrame([], BATCH_SCHEMA)
         return self.spark.read.schema(BATCH_SCHEMA).parquet(*[self.path(BATCHES, run) for run in runs])
@@ -169,21 +196,21 @@ class LedgerStore:
          .write.mode("errorifexists").partitionBy("period", "kind").parquet(self.path(ENTRIES, run)))
 
     def commit(self, run_no: int, run: str, label: str, prior: Ledger, touched: Collection[Period],
-               all_documents: bool = False, batch_runs: Sequence[str] | None = None) -> Ledger:
+               all_documents: bool = False, new_batches: bool = False) -> StoredLedger:
         """Make a run's parts the latest ledger, together with those of ``prior`` that it didn't replace.
 
         Call only after all of the run's tables are written.
         """
-        parts = prior.parts | dict.fromkeys(touched, run)
-        earlier = [] if all_documents or prior.commit is None else list(prior.commit.document_runs)
-        if batch_runs is None:
-            batch_runs = list(prior.commit.batch_runs) if prior.commit else []
+        stored = isinstance(prior, StoredLedger)
+        parts = (prior.parts if stored else {}) | dict.fromkeys(touched, run)
+        earlier = list(prior.commit.document_runs) if stored and not all_documents else []
+        batch_runs = [*(prior.commit.batch_runs if stored else []), *([run] if new_batches else [])]
         row = Row(run_no=run_no, run=run, label=label, committed_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                  document_runs=[*earlier, run], batch_runs=list(batch_runs),
+                  document_runs=[*earlier, run], batch_runs=batch_runs,
                   entry_parts=[Row(period=period, kind=kind, run=owner) for (period, kind), owner in sorted(parts.items())])
         line = json.dumps(row.asDict(recursive=True), default=lambda day: day.isoformat())
         self.spark.range(1, numPartitions=1).select(F.lit(line).alias("value")).write.mode("append").text(self.commit_log)
-        return self.read(row)
+        return StoredLedger(self, row)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
