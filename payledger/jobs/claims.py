@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.jobs.core import FIRST_RUN, first_documents
+from payledger.jobs.core import FIRST_RUN, first_documents, first_run_ledger
 from payledger.jobs.inputs import Inputs
 from payledger.operators import batches as B
-from payledger.operators import orders as O
 from payledger.plans import audits as A
 from payledger.plans import claims as C
-from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
-from payledger.sources.ledger_store import empty_ledger, write_table
+from payledger.sources.ledger_store import write_table
 
 
 def underpayment_claims(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,14 +27,11 @@ def month_end_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.month_end_receivables(inp.lines(), inp.settlements_raw(A.SETTLEMENT_RAW_COLUMNS))
 
 
-def explain_payment_gaps(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_payment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why first-run documents don't add up, so that only money truly missing is chased."""
     inp = Inputs(spark, source_dir)
-    out = out_dir or fresh_output_dir(spark, "explain_payment_gaps")
-    # Three branches need the rollup; written once, it is one scan of the lines.
-    rollup = write_table(O.order_rollup(inp.lines()), f"{out}/rollup")
-    ledger = R.reconcile_rollup(empty_ledger(spark), inp.erp_docs(), rollup, inp.settlements(), inp.roles(), FIRST_RUN)
-    discovered = B.discover_bank_batches(inp.erp_docs().withColumn("run_no", F.lit(FIRST_RUN.run_no)), rollup)
+    ledger = first_run_ledger(inp)
+    discovered = B.discover_bank_batches(inp.erp_docs().withColumn("run_no", F.lit(FIRST_RUN.run_no)), inp.rollup())
     return C.explain_payment_gaps(ledger.docs, ledger.entries, inp.lines(), inp.settlements(), discovered,
                                   B.period_batch_choice(discovered))
 

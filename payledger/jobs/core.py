@@ -16,6 +16,7 @@ from payledger.operators import settlements as S
 from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
 from payledger.sources import ingest
+from payledger.sources.ledger_store import empty_ledger
 from payledger.sources.versioned_table import VersionedTable
 
 # Parameters of the first reconciliation run: the points month and the run date.
@@ -131,14 +132,12 @@ def resolve_batch_reports(spark: SparkSession, source_dir: str,
 def document_entries(spark: SparkSession, source_dir: str,
                      params: R.RunParams = FIRST_RUN) -> DataFrame:
     """What the first run books per document, period and kind."""
-    inp = Inputs(spark, source_dir)
-    ledger = R.first_run(inp.erp_docs(), inp.lines(), inp.settlements(), inp.roles(), params)
-    return ledger.entries
+    return first_run_ledger(Inputs(spark, source_dir), params).entries
 
 
 def first_run_ledger(inp: Inputs, params: R.RunParams = FIRST_RUN):
-    """The first run's ledger as one lazy plan, for reports built on it."""
-    return R.first_run(inp.erp_docs(), inp.lines(), inp.settlements(), inp.roles(), params)
+    """The first run's ledger as a lazy plan on the written order rollup, for reports built on it."""
+    return R.reconcile_rollup(empty_ledger(inp.spark), inp.erp_docs(), inp.rollup(), inp.settlements(), inp.roles(), params)
 
 
 def record_report_ids(manifest: VersionedTable, answers: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.operators.joins import broadcast_if_bounded
+from payledger.operators.orders import order_rollup
+from payledger.session import fresh_output_dir
 from payledger.sources import ingest
 from payledger.sources import tables as T
+from payledger.sources.ledger_store import write_table
 
 # author_roles lists people and service accounts; it does not grow with the data.
 MAX_ROLE_ROWS = 10_000
@@ -22,6 +25,7 @@ class Inputs:
         self.spark = spark
         self.source_dir = source_dir
         self._roles: DataFrame | None = None
+        self._rollup: DataFrame | None = None
 
     def raw(self, name: str, columns=None) -> DataFrame:
         return T.read_table(self.spark, self.source_dir, name, columns)
@@ -57,6 +61,12 @@ class Inputs:
         src = raw if raw is not None else self.lines_raw(ingest.LINE_COLUMNS)
         return ingest.order_lines(src)
 
+    def rollup(self) -> DataFrame:
+        """The order rollup of all lines, written once, so that a job that needs it in several places scans them once."""
+        if self._rollup is None:
+            self._rollup = write_table(order_rollup(self.lines()), fresh_output_dir(self.spark, "order_rollup"))
+        return self._rollup
+
     def settlements(self) -> DataFrame:
         return ingest.settlements(self.settlements_raw(ingest.SETTLEMENT_COLUMNS))
 

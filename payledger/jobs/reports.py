@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from payledger.jobs.core import FIRST_RUN, first_documents, first_run_ledger
 from payledger.jobs.inputs import Inputs
 from payledger.operators import batches as B
-from payledger.operators import orders as O
 from payledger.plans import ledger_reports as L
-from payledger.plans import reconcile as R
 from payledger.session import fresh_output_dir
-from payledger.sources.ledger_store import LedgerStore, empty_ledger
+from payledger.sources.ledger_store import LedgerStore
 
 # The quarter the period pivot spreads out: April to June 2025.
 PIVOT_MONTHS = [dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 6, 1)]
@@ -95,25 +93,22 @@ def period_pivot(spark: SparkSession, source_dir: str, ledger_dir: str | None =
     return L.period_pivot(ledger.docs, ledger.entries, PIVOT_MONTHS)
 
 
-def _run_parts(inp: Inputs):
-    """The first run's plan (rows, rollup, booked batches) and its discovered batches."""
-    plan = R.plan_run(empty_ledger(inp.spark), inp.erp_docs(), inp.lines(), inp.roles(), FIRST_RUN)
-    discovered = B.discover_bank_batches(plan.rows, plan.rollup)
-    return plan, discovered
+def _discovered(inp: Inputs) -> DataFrame:
+    """Payout batches that the first run discovers."""
+    return B.discover_bank_batches(inp.erp_docs().withColumn("run_no", F.lit(FIRST_RUN.run_no)), inp.rollup())
 
 
 def batch_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per booked payout batch: paid, booked by the ledger, and orders left unbooked."""
     inp = Inputs(spark, source_dir)
-    plan, _ = _run_parts(inp)
     ledger = first_run_ledger(inp)
-    return L.batch_booking_summary(plan.booked, inp.settlements(), ledger.docs, ledger.entries)
+    return L.batch_booking_summary(B.period_batch_choice(_discovered(inp)), inp.settlements(), ledger.docs, ledger.entries)
 
 
 def multi_batch_period_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money left unbooked in periods where several payout batches were discovered."""
     inp = Inputs(spark, source_dir)
-    _, discovered = _run_parts(inp)
+    discovered = _discovered(inp)
     choice = B.period_batch_choice(discovered)
     doc_orders = (inp.erp_raw(["doc_no", "order_id"])
                   .where(F.col("doc_no").isNotNull() & F.col("order_id").isNotNull())
@@ -124,11 +119,10 @@ def multi_batch_period_loss(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_points_booked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loyalty points per report month, summed over documents."""
     inp = Inputs(spark, source_dir)
-    return L.monthly_points_booked(first_documents(inp), O.order_rollup(inp.lines()))
+    return L.monthly_points_booked(first_documents(inp), inp.rollup())
 
 
 def document_payment_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """The netting rows behind each first-run document's accruals and returns."""
     inp = Inputs(spark, source_dir)
-    plan, _ = _run_parts(inp)
-    return L.document_payment_trace(first_documents(inp), inp.settlements(), plan.booked)
+    return L.document_payment_trace(first_documents(inp), inp.settlements(), B.period_batch_choice(_discovered(inp)))

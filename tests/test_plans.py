@@ -35,3 +35,11 @@ def test_rollup_aggregates_by_hash_and_prunes_columns(spark, small_dir):
     # Only the distinct (status hash, text) pairs are sort-aggregated.
     assert all("_status_code" in a for a in aggregates if "SortAggregate" in a)
     assert "offer_name" not in text and "partner_order_id" not in text
+
+
+def test_reports_scan_the_order_lines_once(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    ledger = core.first_run_ledger(inp)
+    assert inp.rollup() is inp.rollup()
+    for table in (ledger.docs, ledger.entries):
+        assert "offer_transactions" not in plan_text(table)
