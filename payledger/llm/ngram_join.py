@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from payledger.llm import arrays, repeats
 from payledger.llm.components import connected_components
-from payledger.llm.staging import staged
+from payledger.llm.staging import limit_batches, staged
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -181,6 +181,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     get their class's smallest id.  Shingles and sets are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
 
     @F.arrow_udf("struct<n_shingles: long, node: long>")
     def summary(batch: pa.Array) -> pa.Array:

@@ -1,9 +1,11 @@
 """Personal data in texts: fixed forms, and identifiers that their context gives away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by form.  They are the seeds of a
-graph between contexts (the two words before) and instances.  A context scores high if most of its
-uses in the corpus come before known instances; an instance scores high if its contexts do.  After a
-few rounds, confident contexts mark further identifiers that no fixed form describes.
+E-mail addresses, IP addresses, card and phone numbers are found by form.  Together with long hexadecimal
+keys they are the seeds of a graph between patterns and instances.  A pattern is what stands next to an
+instance: the two words before it, the word before, or the word after.  A pattern scores high if most of
+its uses in the corpus are beside known or well-scored instances, and an instance if its patterns do.  So
+what one round finds brings in new patterns in the next.  Confident patterns mark further identifiers that
+no fixed form describes.
 """
 
 from __future__ import annotations
@@ -22,23 +24,27 @@ from payledger.llm.staging import staged
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of the spans that only their context gives away.
 BY_CONTEXT = "identifier"
-CONTEXT_WORDS = 2
 ROUNDS = 3
-#: A confident context comes before personal data in this share of its uses, and before so many different instances.
+#: A pattern's words lie within this many characters of the instance.
+REACH = 256
+#: A confident pattern is beside personal data in this share of its uses, and beside so many different instances.
 MIN_CONFIDENCE = 0.6
 MIN_INSTANCES = 3
 CONTEXT_FILTER_BITS = 1 << 26
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Tried at the first digit of a run only, and never taken back, so that long runs of digits take linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9]\S*")
+_KEY = re.compile(r"[0-9a-fA-F]{32,}")
 _OUTER = ".,;:!?\"'()[]{}<>*#$%&|="
+_SPACES = " \t\n\v\f\r"
 _SPAN = "struct<kind: string, start: long, end: long>"
-_USE = "struct<context: long, instance: string, start: long, end: long, known: boolean>"
+_USE = "struct<instance: string, start: long, end: long, by_form: boolean, known: boolean, patterns: array<long>>"
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -76,84 +82,125 @@ def find_by_form(text: str) -> list[tuple[str, int, int]]:
 
 
 def _candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Words with four digits or more that no span touches."""
+    """Words with four digits or more that no span touches, in order."""
     if not _DIGITS.search(text):
         return
+    ahead, covered = 0, 0
     for m in _IDENTIFIER.finditer(text):
         word = m[0].rstrip(_OUTER)
         start, word = m.start() + len(word) - len(word.lstrip(_OUTER)), word.lstrip(_OUTER)
         end = start + len(word)
-        if len(_DIGITS.findall(word)) >= 4 and not any(a < end and start < b for _, a, b in spans):
+        while ahead < len(spans) and spans[ahead][1] < end:
+            covered = max(covered, spans[ahead][2])
+            ahead += 1
+        if covered <= start and len(_DIGITS.findall(word)) >= 4:
             yield word, start, end
 
 
-def _context(text: str, start: int) -> int | None:
-    """Hash of the whole words before the word at a position; None if there are too few."""
-    reach = 64
-    while True:
-        before = text[max(0, start - reach):start].encode()
-        words = before.split()
-        if before and before[-1] not in arrays.SPACES:
-            words = words[:-1]
-        if len(words) > CONTEXT_WORDS or reach >= start:
-            break
-        reach *= 2
-    words = words[-CONTEXT_WORDS:]
-    if len(words) < CONTEXT_WORDS:
-        return None
-    hashes = arrays.word_hashes(*arrays.text_bytes(pa.array([b" ".join(words).decode()])), lower=True)
-    return int(arrays.shingle_hashes(*hashes, CONTEXT_WORDS)[0].view(np.int64)[0])
+def _beside(text: str, start: int, end: int) -> tuple[str, str, str]:
+    """Two words before a place, one before, one after; empty where there are too few words within ``REACH``."""
+    before, after = text[max(0, start - REACH):start], text[end:end + REACH]
+    words = before.encode().split()
+    if words and before[-1] not in _SPACES:
+        words.pop()
+    if words and start > REACH and before[0] not in _SPACES:
+        words.pop(0)
+    rest = after.encode().split()
+    if rest and after[0] not in _SPACES:
+        rest.pop(0)
+    if len(rest) == 1 and len(text) > end + REACH:
+        rest.pop(0)
+    return b" ".join(words[-2:] if len(words) > 1 else []).decode(), b"".join(words[-1:]).decode(), b"".join(rest[:1]).decode()
+
+
+def _pattern_numbers(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of all two-word patterns before, one-word patterns before, and one-word patterns after, in hashed texts."""
+    return arrays.shingle_hashes(words, at, 2)[0], arrays.mix(words, 1), arrays.mix(words, 2)
+
+
+def _numbered(texts: list[str], side: int) -> list[int | None]:
+    """The pattern number of each text that isn't empty."""
+    words, at = arrays.word_hashes(*arrays.text_bytes(pa.array(texts, pa.string())), lower=True)
+    numbers = iter(_pattern_numbers(words, at)[side].view(np.int64).tolist())
+    return [next(numbers) if text else None for text in texts]
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    rows = []
+    rows, uses, beside = [], [], []
     for text in texts.to_pylist():
         text = text or ""
         spans = find_by_form(text)
-        found = [(text[a:b], a, b, True) for _, a, b in spans] + [(*c, False) for c in _candidates(text, spans)]
-        rows.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans],
-                     "uses": [{"context": context, "instance": instance, "start": a, "end": b, "known": known}
-                              for instance, a, b, known in found if (context := _context(text, a)) is not None]})
-    use = pa.struct([("context", pa.int64()), ("instance", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_())])
-    return pa.array(rows, pa.struct([("spans", pa.list_(_SPAN_TYPE)), ("uses", pa.list_(use))]))
+        found = [(text[a:b], a, b, True, True) for _, a, b in spans]
+        found += [(word, a, b, False, _KEY.fullmatch(word) is not None) for word, a, b in _candidates(text, spans)]
+        beside += [_beside(text, a, b) for _, a, b, *_ in found]
+        own = [dict(zip(("instance", "start", "end", "by_form", "known"), use, strict=True)) for use in found]
+        uses += own
+        rows.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans], "uses": own})
+    for use, *patterns in zip(uses, *[_numbered([b[side] for b in beside], side) for side in range(3)], strict=True):
+        use["patterns"] = patterns
+    use_type = pa.struct([("instance", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_form", pa.bool_()),
+                          ("known", pa.bool_()), ("patterns", pa.list_(pa.int64()))])
+    return pa.array(rows, pa.struct([("spans", pa.list_(_SPAN_TYPE)), ("uses", pa.list_(use_type))]))
+
+
+def _pattern_totals(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each pattern occurs in all texts, whatever is beside it.  Each task adds up its own counts first."""
+    known = texts.sparkSession.sparkContext.broadcast(repeats.membership_filter(patterns, CONTEXT_FILTER_BITS))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        held, size = [totals], 0
 
-def _context_totals(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each context occurs in all texts, whatever follows it."""
-    known = texts.sparkSession.sparkContext.broadcast(repeats.membership_filter(contexts, CONTEXT_FILTER_BITS))
+        def added_up() -> tuple[np.ndarray, np.ndarray]:
+            names, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+            return names, np.bincount(which, np.concatenate([h[1] for h in held]), len(names)).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch.column(0)):
-                runs, _ = arrays.shingle_hashes(*arrays.word_hashes(*arrays.text_bytes(part), lower=True), CONTEXT_WORDS)
-                found, n = np.unique(runs[repeats.contained(known.value, arrays.mix(runs))], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["context", "total"])
+                for numbers in _pattern_numbers(*arrays.word_hashes(*arrays.text_bytes(part), lower=True)):
+                    found, n = np.unique(numbers[repeats.contained(known.value, arrays.mix(numbers))], return_counts=True)
+                    held.append((found, n))
+                    size += len(found)
+                if size > 1 << 20:
+                    held, size = [added_up()], 0
+        names, counts = added_up()
+        for k in range(0, len(names), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(names[k:k + (1 << 16)].view(np.int64)), pa.array(counts[k:k + (1 << 16)])],
+                                             names=["pattern", "total"])
+
+    return texts.mapInArrow(count, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+
 
-    return texts.mapInArrow(count, "context long, total long").groupBy("context").agg(F.sum("total").alias("total"))
+def _scored_patterns(edges: DataFrame) -> DataFrame:
+    """Each pattern's confidence; 0 if it is beside too few good instances."""
+    share = F.sum(F.col("score") * F.col("n")) / F.greatest(F.max("total"), F.sum("n"))
+    enough = F.count_if(F.col("score") >= MIN_CONFIDENCE) >= MIN_INSTANCES
+    return edges.groupBy("pattern").agg(F.when(enough, share).otherwise(0.0).alias("confidence"))
 
 
-def confident_contexts(texts: DataFrame, uses: DataFrame) -> DataFrame:
-    """Contexts that mostly come before personal data, scored over ``ROUNDS`` rounds.
+def confident_patterns(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Patterns that are mostly beside personal data, scored over ``ROUNDS`` rounds.
 
-    ``uses`` holds ``context``, ``instance`` and ``known`` for every identifier-like word.
+    ``uses`` holds ``instance``, ``known`` and ``patterns`` for every identifier-like word.  An instance scores by
+    the kind of pattern that suits it best, averaged over all of its uses, so a number that is an identifier once
+    and a year elsewhere stays low.
     """
-    edges = uses.groupBy("context", "instance").agg(F.count("*").alias("n"), F.max("known").alias("known"))
-    seeded = edges.groupBy("context").agg(F.count_if("known").alias("n_known")).where(F.col("n_known") >= 1).select("context")
-    edges = staged(edges.join(_context_totals(texts, seeded), "context"), "pii_graph")
+    every = (uses.select("instance", "known", F.posexplode("patterns").alias("side", "pattern")).where("pattern is not null")
+             .groupBy("side", "pattern", "instance").agg(F.count("*").alias("n"), F.max("known").alias("known")))
+    every = staged(every, "pii_edges")
+    # A pattern beside fewer instances can't become confident, but its uses count for the instances.
+    frequent = every.groupBy("pattern").agg(F.count("*").alias("k")).where(F.col("k") >= MIN_INSTANCES).select("pattern")
+    frequent = staged(frequent, "pii_patterns")
+    n_uses = every.groupBy("instance", "side").agg(F.sum("n").alias("n_uses"))
+    edges = staged(every.join(_pattern_totals(texts, frequent), "pattern").join(n_uses, ["instance", "side"]), "pii_graph")
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for _ in range(ROUNDS):
-        contexts = scored.groupBy("context").agg(
-            (F.sum(F.col("score") * F.col("n")) / F.greatest(F.max("total"), F.sum("n"))).alias("confidence"),
-            F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("n_instances"))
-        trusted = F.when(F.col("n_instances") >= MIN_INSTANCES, F.col("confidence")).otherwise(0.0)
-        instances = (edges.join(contexts, "context").groupBy("instance")
-                     .agg((F.sum(trusted * F.col("n")) / F.sum("n")).alias("found")))
-        scored = edges.join(instances, "instance").withColumn(
+        found = (edges.join(_scored_patterns(scored), "pattern").groupBy("instance", "side")
+                 .agg((F.sum(F.col("confidence") * F.col("n")) / F.max("n_uses")).alias("found"))
+                 .groupBy("instance").agg(F.max("found").alias("found")))
+        scored = edges.join(found, "instance").withColumn(
             "score", F.when(F.col("known"), 1.0).otherwise(F.col("found"))).drop("found").checkpoint()
-    return (scored.groupBy("context").agg(
-        (F.sum(F.col("score") * F.col("n")) / F.greatest(F.max("total"), F.sum("n"))).alias("confidence"),
-        F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("n_instances"))
-        .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("n_instances") >= MIN_INSTANCES)).select("context"))
+    return _scored_patterns(scored).where(F.col("confidence") >= MIN_CONFIDENCE).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -167,8 +214,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     scanned = staged(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), scan("text").alias("s"))
                      .select("doc_id", "text_hash", "s.spans", "s.uses"), "pii_scan")
     uses = scanned.select("doc_id", "text_hash", F.explode("uses").alias("use")).select("doc_id", "text_hash", "use.*")
-    contexts = confident_contexts(docs.select("text"), uses)
-    found = (uses.where("not known").join(contexts, "context")
+    found = (uses.where("not by_form").select("doc_id", "text_hash", "start", "end", F.explode("patterns").alias("pattern"))
+             .join(confident_patterns(docs.select("text"), uses), "pattern")
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
              .agg(F.collect_set(F.struct(F.lit(BY_CONTEXT).alias("kind"), "start", "end")).alias("more")))
     both = F.concat("spans", F.coalesce("more", F.array().cast(f"array<{_SPAN}>")))
@@ -195,7 +242,8 @@ def _masked(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with each span in ``text`` replaced by its kind, such as ``[EMAIL]``."""
     found = (find_personal_data(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-             .dropDuplicates(["_id", "_hash"]).withColumnRenamed("spans", "_spans"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(found, same, "left").withColumn("text", F.arrow_udf(_masked, "string")("text", "_spans")).select(*docs.columns)
+             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+             .dropDuplicates(["_id", "_hash"]))
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"])
+    masked = F.arrow_udf(_masked, "string")(docs["text"], found["_spans"])
+    return docs.join(found, same, "left").select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm import arrays
+from payledger.llm.staging import limit_batches
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -118,6 +119,7 @@ def _features(texts: pa.Array, log_ratio: np.ndarray) -> pa.Array:
 
 
 def _scored(docs: DataFrame, log_ratio: np.ndarray, into: str) -> DataFrame:
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(log_ratio)
 
     @F.arrow_udf(FEATURES)

@@ -94,11 +94,12 @@ def hash_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], cell
     shift = np.uint64(64 - cells.bit_length() + 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.uint32)
+        counts = np.zeros(cells, np.uint16)
         for batch in batches:
             for part in arrays.slices(choose(*batch.columns)):
-                np.add.at(counts, (hashes(part) >> shift).astype(np.int64), np.uint32(1))
-        yield pa.RecordBatch.from_arrays([pa.array([_packed(capped(counts))])], names=["counts"])
+                found, n = np.unique((hashes(part) >> shift).astype(np.int64), return_counts=True)
+                counts[found] = capped(counts[found] + n)
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(counts)])], names=["counts"])
 
     def capped(counts: np.ndarray) -> np.ndarray:
         return np.minimum(counts, 65535).astype(np.uint16)

@@ -128,14 +128,13 @@ def write_archives(records: DataFrame, min_revisit_bytes: int = 0, chunk_bytes:
     """
     spark = records.sparkSession
     numbered = records.select("record_id", "target_uri", "payload", F.monotonically_increasing_id().alias("record"))
-    chunks = staged(chunk_payloads(numbered, chunk_bytes), "warc_chunks")
+    chunks = staged(chunk_payloads(numbered, chunk_bytes), "warc_chunks", compression="zstd")
     ends = chunks.where("last").select("record", "n_bytes", "digest", "about.record_id", "about.target_uri")
     roles = find_revisits(ends, min_revisit_bytes).withColumnsRenamed({"n_bytes": "total_bytes", "digest": "payload_digest"})
-    # All chunks of a record must meet in one task, but the join may turn into a broadcast or split one.  Dealt out by
-    # the record itself, the planner would leave this step out where it expects the join to have done it.
-    rows = (roles.join(chunks.select("record", "chunk_no", "data"), "record")
-            .where("chunk_no = 0 or refers_to_record is null")
-            .repartition(F.xxhash64("record")).sortWithinPartitions("record", "chunk_no"))
+    # A record's headers are one more row, sorted before its first chunk, so its data is shuffled once and not joined.
+    heads = roles.withColumn("chunk_no", F.lit(-1).cast(chunks.schema["chunk_no"].dataType))
+    rows = (heads.unionByName(chunks.select("record", "chunk_no", "data"), allowMissingColumns=True)
+            .repartition("record").sortWithinPartitions("record", "chunk_no"))
     folder, date = fresh_output_dir(spark, "warc"), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,17 +143,17 @@ def write_archives(records: DataFrame, min_revisit_bytes: int = 0, chunk_bytes:
             return
         place, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
         place.create_dir(root)
-        path, n_records, member = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, None
+        path, n_records, member, repeats = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, None, False
         with place.open_output_stream(path, compression=None) as out:
             while first is not None:
                 for row in (r for k in range(first.num_rows) for r in first.slice(k, 1).to_pylist()):
-                    if row["chunk_no"] == 0:
+                    if row["chunk_no"] < 0:
                         if member:
                             out.write(member.compress(b"\r\n\r\n") + member.flush())
                         member = zlib.compressobj(6, wbits=31)
                         out.write(member.compress(_headers(row, date)))
-                        n_records += 1
-                    if row["refers_to_record"] is None:
+                        n_records, repeats = n_records + 1, row["refers_to_record"] is not None
+                    elif not repeats:
                         out.write(member.compress(row["data"]))
                 first = next((b for b in batches if b.num_rows), None)
             out.write(member.compress(b"\r\n\r\n") + member.flush())
