@@ -21,5 +21,5 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def limit_batches(spark: SparkSession) -> None:
     """Send long texts and sets to Python workers in small batches, unless the session has a limit of its own."""
-    if spark.conf.get(_BATCH_LIMIT, "") == "":
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
