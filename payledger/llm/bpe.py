@@ -12,7 +12,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -116,19 +116,28 @@ class Tokenizer(dict):
             reach *= 2
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: bytes) -> Tokenizer:
-    return Tokenizer(vocabulary)
+class Vocabulary:
+    """A vocabulary file.  Each worker makes one tokenizer of it, which goes when the broadcast does."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content = content
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.content,)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer(self.content)
 
 
 def tokenizer(vocabulary: Broadcast) -> Tokenizer:
     """This worker's tokenizer for a vocabulary that ``share_vocabulary`` sent."""
-    return _tokenizer(vocabulary.value)
+    return vocabulary.value.tokenizer
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file (tokenizers' JSON format, a MB or two) to the executors."""
-    return spark.sparkContext.broadcast(Path(path or default_vocabulary()).read_bytes())
+    return spark.sparkContext.broadcast(Vocabulary(Path(path or default_vocabulary()).read_bytes()))
 
 
 def _joined(tokens: Tokenizer, parts: list[np.ndarray]) -> np.ndarray:
