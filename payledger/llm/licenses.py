@@ -1,8 +1,9 @@
 """Licences of files: notices compared with templates, and licences inherited from folders above.
 
 A notice is a line or a paragraph (or a whole licence file).  Notices and templates are sparse TF-IDF
-vectors; the inverse document frequencies come from the templates.  Only texts with a word that every
-close match must have are taken apart.  All work is done by DataFrame functions.
+vectors; the inverse document frequencies come from the templates.  A text is taken apart only if it
+has a word that every close match must have, and if enough of its weight lies in words of templates.
+All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ import re
 from collections import Counter
 from math import log, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm.staging import staged
 
 MIN_COSINE = 0.7
+#: The licence of files under a licence file that fits no template.
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
 #: Words of ordinary texts, which say little on whether a text is a notice.
@@ -104,7 +107,16 @@ TEMPLATES = (
     *((f"CC-{short}-4.0", f"This work is licensed under the Creative Commons {name} 4.0 International License") for short, name in _CREATIVE_COMMONS),
     *((f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International Public License") for short, name in _CREATIVE_COMMONS),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+            " provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 )
+#: Starts a line that names the licence only; templates that start so aren't compared with notices that don't hold its first word.
+_TAG = "SPDX-License-Identifier"
+_TAGGED = (*sorted({licence for licence, _ in TEMPLATES}), *(f"{licence}-{which}" for licence, *_ in _GNU for which in ("only", "or-later")))
+TEMPLATES += tuple((re.sub("-only$|-or-later$", "", tag), f"{_TAG}: {tag}") for tag in _TAGGED)
 
 
 def _template_weights(templates: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, float, list[float]]], float]:
@@ -128,50 +140,95 @@ def _needed_words(words: list[tuple[str, float, list[float]]], min_cosine: float
     return f"(?i)(?<![a-z0-9])({'|'.join(sorted(needed))})(?![a-z0-9])"
 
 
+def _words(notice: Column) -> Column:
+    return F.regexp_extract_all(F.lower(notice), F.lit("[a-z0-9]+"), F.lit(0))
+
+
+def _squared_weights(notice: Column, words: list[tuple[str, float, list[float]]], unseen: float) -> Column:
+    """Squared length of a notice's vector: ``known`` for words of templates, ``others`` for the rest.
+
+    In sorted order equal words are neighbours, and the k-th of them adds 2k - 1 to their squared count.
+    """
+    levels: dict[float, list[str]] = {}
+    for word, idf, _ in words:
+        levels.setdefault(idf, []).append(word)
+
+    def idf_of(word: Column) -> Column:
+        found = F.when(~word.isin([w for w, *_ in words]), 0.0)
+        for idf, level in levels.items():
+            found = found.when(word.isin(level), idf)
+        return found
+
+    def add(state: Column, at: Column) -> Column:
+        nth = F.when(at["word"] == state["word"], state["nth"] + 2).otherwise(1)
+        return F.struct(at["word"].alias("word"), nth.alias("nth"), (state["known"] + nth * at["idf"] * at["idf"]).alias("known"),
+                        (state["others"] + F.when(at["idf"] == 0, nth * unseen ** 2).otherwise(0.0)).alias("others"))
+
+    start = F.struct(F.lit("").alias("word"), F.lit(1).alias("nth"), F.lit(0.0).alias("known"), F.lit(0.0).alias("others"))
+    weighed = F.transform(F.sort_array(_words(notice)), lambda word: F.struct(word.alias("word"), idf_of(word).alias("idf")))
+    return F.aggregate(weighed, start, add, lambda state: F.struct(state["known"].alias("known"), state["others"].alias("others")))
+
+
 def _own_licences(files: DataFrame, templates: tuple[tuple[str, str], ...], min_cosine: float) -> DataFrame:
     """``path``, best ``licence`` and its ``score`` for files with a notice of their own."""
     words, unseen = _template_weights(templates)
     pattern = _needed_words(words, min_cosine)
-    marked = files.where(F.col("text").rlike(pattern))
     whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     notices = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), whole))
-    pieces = marked.select("path", F.xxhash64("text").alias("text_hash"), F.posexplode(notices).alias("piece", "notice")).where(F.col("notice").rlike(pattern))
-    tokens = (pieces.select("path", "text_hash", "piece", F.explode(F.regexp_extract_all(F.lower("notice"), F.lit("[a-z0-9]+"), F.lit(0))).alias("word"))
-              .groupBy("path", "text_hash", "piece", "word").count())
-    weights = files.sparkSession.createDataFrame(words, "word string, idf double, weights array<double>")
-    weight = F.col("count") * F.coalesce("idf", F.lit(unseen))
-    scored = (tokens.join(F.broadcast(weights), "word", "left")  # as many rows as the templates have words
-              .groupBy("path", "text_hash", "piece").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), *[
-                  F.coalesce(F.sum(weight * F.col("weights")[k]), F.lit(0.0)).alias(f"dot_{k}") for k in range(len(templates))]))
-    best = F.array_max(F.array(*[F.struct((F.col(f"dot_{k}") / F.col("norm")).alias("score"), F.lit(licence).alias("licence"))
-                                 for k, (licence, _) in enumerate(templates)]))
-    return (scored.select("path", best.alias("best")).where(F.col("best.score") >= min_cosine)
-            .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.score"))
+    # No template can be closer to a notice than the part of its vector that lies in words of templates.
+    pieces = (files.where(F.col("text").rlike(pattern))
+              .select("path", F.xxhash64("text").alias("text_hash"), F.posexplode(notices).alias("piece", "notice"))
+              .where(F.col("notice").rlike(pattern)).withColumn("squared", _squared_weights(F.col("notice"), words, unseen))
+              .where(F.col("squared.known") >= min_cosine ** 2 * (F.col("squared.known") + F.col("squared.others")))
+              .dropDuplicates(["path", "text_hash", "piece"]))
+    rows = [(word, [(k, idf * w) for k, w in enumerate(weights) if w]) for word, idf, weights in words]
+    postings = files.sparkSession.createDataFrame(rows, "word string, found array<struct<template: int, product: double>>")
+    tags = [k for k, (_, text) in enumerate(templates) if text.startswith(_TAG)]
+    names = F.array(*[F.lit(licence) for licence, _ in templates])
+    norm = F.sqrt(F.col("squared.known") + F.col("squared.others"))
+    scored = (pieces.select("path", "text_hash", "piece", norm.alias("norm"), F.col("notice").rlike("(?i)spdx").alias("tagged"), F.explode(_words(F.col("notice"))).alias("word"))
+              .join(F.broadcast(postings), "word")  # as many rows as the templates have words
+              .select("path", "text_hash", "piece", "norm", "tagged", F.inline("found"))
+              .where(F.col("tagged") | ~F.col("template").isin(tags))
+              .groupBy("path", "text_hash", "piece", "template").agg((F.sum("product") / F.max("norm")).alias("score")))
+    # Rounded, so that equal scores tie whatever the order of summing.
+    best = F.min(F.struct((-F.round("score", 9)).alias("order"), F.get(names, F.col("template")).alias("licence")))
+    return (scored.where(F.col("score") >= min_cosine).groupBy("path").agg(best.alias("best"))
+            .select("path", "best.licence", (-F.col("best.order")).alias("score")))
 
 
 def find_licences(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Add ``licence``, ``score``, ``origin`` and ``licence_path`` to files with ``path`` and ``text``.
 
-    ``origin`` is ``own`` if a notice in the file matches a template, or ``inherited`` if the nearest
-    folder above has a licence file; else all four are null.  Of several licence files in a folder the
-    best match counts, then the smallest path.  Null texts have no notice; null paths inherit nothing.
-    Rows that share a path share its best notice.  Columns with these names are replaced.
+    ``origin`` is ``own`` if a notice in the file matches a template, or ``inherited`` if a folder above
+    has a licence file, of which the nearest counts; else all four are null.  A licence file that fits no
+    template has the licence ``unknown``, without a score, and so have the files that inherit from it; one
+    without text doesn't count.  Of several licence files in a folder the best match counts, then the
+    smallest path; of licences with equal scores, the first in the alphabet.  Null texts have no notice;
+    null paths inherit nothing.  Rows that share a path share its best notice.  Columns with these names
+    are replaced.
     """
-    own = staged(_own_licences(files.where("path is not null"), templates, min_cosine), "own_licences")
+    placed = files.where("path is not null").select("path", "text")
+    matched = _own_licences(placed, templates, min_cosine)
+    foreign = (placed.where(F.col("path").rlike(LICENCE_FILE) & F.col("text").rlike(r"\S"))
+               .select("path", F.lit(UNKNOWN).alias("licence"), F.lit(None).cast("double").alias("score")))
+    best = F.max_by(F.struct("licence", "score"), F.coalesce("score", F.lit(-1.0)))
+    own = staged(matched.unionByName(foreign).groupBy("path").agg(best.alias("own")).select("path", "own.*"), "own_licences")
+
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "")
     of_folder = (own.where(F.col("path").rlike(LICENCE_FILE)).select(folder.alias("above"), "path", "licence", "score")
-                 .groupBy("above").agg(F.min(F.struct((-F.col("score")).alias("order"), "path", "licence")).alias("found")))
+                 .groupBy("above").agg(F.min(F.struct((-F.coalesce("score", F.lit(-1.0))).alias("order"), "path", "licence")).alias("found")))
     parts = F.split("folder", "/")
     above = F.array_distinct(F.concat(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))))
-    nearest = (files.where("path is not null").select(folder.alias("folder")).distinct()
+    nearest = (placed.select(folder.alias("folder")).distinct()
                .select("folder", F.explode(above).alias("above")).join(of_folder, "above")
                .groupBy("folder").agg(F.max(F.struct(F.length("above").alias("depth"), "found")).alias("nearest"))
-               .select("folder", "nearest.found.*").drop("order").withColumnsRenamed({"path": "_from", "licence": "_inherited"}))
+               .select("folder", F.col("nearest.found").alias("inherited")))
     columns = [c for c in files.columns if c not in ("licence", "score", "origin", "licence_path")]
-    found = (files.select(*columns, folder.alias("_folder"))
-             .join(own.select(F.col("path").alias("_path"), F.col("licence").alias("_own"), "score"), F.col("path") == F.col("_path"), "left")
-             .join(nearest, F.col("_folder") == F.col("folder"), "left"))
+    # The file's own columns travel as one, so that none of them clashes with those joined.
+    found = (files.select(F.struct(*columns).alias("file"), "path", folder.alias("folder"))
+             .join(own.select("path", F.struct("licence", "score").alias("own")), "path", "left").join(nearest, "folder", "left"))
     return found.select(
-        *columns, F.coalesce("_own", "_inherited").alias("licence"), "score",
-        F.when(F.col("_own").isNotNull(), "own").when(F.col("_inherited").isNotNull(), "inherited").alias("origin"),
-        F.when(F.col("_own").isNotNull(), F.col("path")).otherwise(F.col("_from")).alias("licence_path"))
+        "file.*", F.coalesce("own.licence", "inherited.licence").alias("licence"), F.col("own.score").alias("score"),
+        F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
+        F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("inherited.path")).alias("licence_path"))
