@@ -1,7 +1,8 @@
 """Licences of files: notices compared with templates, and licences inherited from folders above.
 
 A notice is a line or a paragraph (or a whole licence file).  Notices and templates are sparse TF-IDF
-vectors; the inverse document frequencies come from the templates.  A text is taken apart only if it
+vectors; the inverse document frequencies come from the templates, and a word's n occurrences weigh
+sqrt(n) times as much as one, so that long texts aren't judged by their articles.  A text is taken apart only if it
 has a word that every close match must have, and if enough of its weight lies in words of templates.
 All work is done by DataFrame functions.
 """
@@ -10,7 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from itertools import count
 from math import log, sqrt
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +26,13 @@ MIN_COSINE = 0.7
 UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
+#: The most frequent words of English.
+FUNCTION_WORDS = frozenset("a and are as at be by for from in is it not of on or that the this to with you".split())
 #: Words of ordinary texts, which say little on whether a text is a notice.
 COMMON_WORDS = frozenset((
     "0 1 2 3 4 a above action all along also an and any are as at be but by code contents copy data deal details direct distribution either"
     " even event file files following for form free from general have hope however if in including international is it kind later"
-    " library like list loss may more must name names not of on or option or other others out own particular person persons possible"
+    " library like list loss may more must name names not of on only or option or other others out own particular person persons possible"
     " program public published purpose received rights see sell services should so software source special subject such terms that the their"
     " there these this to under use used useful version way whether which who with without work you your").split())
 
@@ -124,73 +130,74 @@ def _template_weights(templates: tuple[tuple[str, str], ...]) -> tuple[list[tupl
     counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for _, text in templates]
     found_in = Counter(word for c in counts for word in c)
     idf = {word: log((1 + len(counts)) / (1 + n)) + 1 for word, n in found_in.items()}
-    norms = [sqrt(sum((n * idf[w]) ** 2 for w, n in c.items())) for c in counts]
-    return [(w, idf[w], [c[w] * idf[w] / norm for c, norm in zip(counts, norms, strict=True)]) for w in sorted(idf)], log(1 + len(counts)) + 1
+    vectors = [{w: sqrt(n) * idf[w] for w, n in c.items()} for c in counts]
+    norms = [sqrt(sum(x ** 2 for x in v.values())) for v in vectors]
+    return [(w, idf[w], [v.get(w, 0.0) / norm for v, norm in zip(vectors, norms, strict=True)]) for w in sorted(idf)], log(1 + len(counts)) + 1
 
 
-def _needed_words(words: list[tuple[str, float, list[float]]], min_cosine: float) -> str:
-    """A pattern for words of which a match must have one: a template's others together weigh too little."""
+def _needed_words(words: list[tuple[str, float, list[float]]], min_cosine: float) -> list[str]:
+    """Words of which a match must have one: a template's others together weigh too little."""
     needed = set()
     for k in range(len(words[0][2])):
         spare = 0.0
-        for *_, weight, word in sorted((word not in COMMON_WORDS, len(word), w[k], word) for word, _, w in words if w[k]):
+        for *_, weight, word in sorted((word not in FUNCTION_WORDS, word not in COMMON_WORDS, len(word), w[k], word) for word, _, w in words if w[k]):
             spare += weight ** 2
             if spare >= min_cosine ** 2:
                 needed.add(word)
-    return f"(?i)(?<![a-z0-9])({'|'.join(sorted(needed))})(?![a-z0-9])"
+    return sorted(needed)
 
 
 def _words(notice: Column) -> Column:
     return F.regexp_extract_all(F.lower(notice), F.lit("[a-z0-9]+"), F.lit(0))
 
 
-def _squared_weights(notice: Column, words: list[tuple[str, float, list[float]]], unseen: float) -> Column:
-    """Squared length of a notice's vector: ``known`` for words of templates, ``others`` for the rest.
-
-    In sorted order equal words are neighbours, and the k-th of them adds 2k - 1 to their squared count.
-    """
-    levels: dict[float, list[str]] = {}
+def _squared_frequency(words: list[tuple[str, float, list[float]]]) -> Callable[[Column], Column]:
+    """Looks up a word's squared inverse document frequency in a table without collisions; 0 for words of no template."""
+    known = [word for word, *_ in words]
+    size = next(n for n in count(16 * len(known)) if len({crc32(w.encode()) % n for w in known}) == len(known))
+    table = ["0"] * size
     for word, idf, _ in words:
-        levels.setdefault(idf, []).append(word)
+        table[crc32(word.encode()) % size] = repr(idf ** 2)
+    squares = F.split(F.lit(",".join(table)), ",").cast("array<double>")
+    return lambda word: F.when(word.isin(known), F.get(squares, (F.crc32(word.cast("binary")) % size).cast("int"))).otherwise(0.0)
+
+
+def _length_if_close(notice: Column, words: list[tuple[str, float, list[float]]], unseen: float, min_cosine: float) -> Column:
+    """Length of a notice's vector; null if so little of it lies in words of templates that none can be close."""
+    start = F.struct(F.lit(0.0).alias("known"), F.lit(0).alias("others"))
 
-    def idf_of(word: Column) -> Column:
-        found = F.when(~word.isin([w for w, *_ in words]), 0.0)
-        for idf, level in levels.items():
-            found = found.when(word.isin(level), idf)
-        return found
+    def add(state: Column, square: Column) -> Column:
+        return F.struct((state["known"] + square).alias("known"), (state["others"] + (square == 0).cast("int")).alias("others"))
 
-    def add(state: Column, at: Column) -> Column:
-        nth = F.when(at["word"] == state["word"], state["nth"] + 2).otherwise(1)
-        return F.struct(at["word"].alias("word"), nth.alias("nth"), (state["known"] + nth * at["idf"] * at["idf"]).alias("known"),
-                        (state["others"] + F.when(at["idf"] == 0, nth * unseen ** 2).otherwise(0.0)).alias("others"))
+    def length(state: Column) -> Column:
+        squared = state["known"] + state["others"] * unseen ** 2
+        return F.when(state["known"] >= min_cosine ** 2 * squared, F.sqrt(squared))
 
-    start = F.struct(F.lit("").alias("word"), F.lit(1).alias("nth"), F.lit(0.0).alias("known"), F.lit(0.0).alias("others"))
-    weighed = F.transform(F.sort_array(_words(notice)), lambda word: F.struct(word.alias("word"), idf_of(word).alias("idf")))
-    return F.aggregate(weighed, start, add, lambda state: F.struct(state["known"].alias("known"), state["others"].alias("others")))
+    return F.aggregate(F.transform(_words(notice), _squared_frequency(words)), start, add, length)
 
 
 def _own_licences(files: DataFrame, templates: tuple[tuple[str, str], ...], min_cosine: float) -> DataFrame:
     """``path``, best ``licence`` and its ``score`` for files with a notice of their own."""
     words, unseen = _template_weights(templates)
-    pattern = _needed_words(words, min_cosine)
+    needed = F.array(*map(F.lit, _needed_words(words, min_cosine)))
     whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     notices = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), whole))
     # No template can be closer to a notice than the part of its vector that lies in words of templates.
-    pieces = (files.where(F.col("text").rlike(pattern))
+    pieces = (files.where(F.arrays_overlap(_words(F.col("text")), needed))
               .select("path", F.xxhash64("text").alias("text_hash"), F.posexplode(notices).alias("piece", "notice"))
-              .where(F.col("notice").rlike(pattern)).withColumn("squared", _squared_weights(F.col("notice"), words, unseen))
-              .where(F.col("squared.known") >= min_cosine ** 2 * (F.col("squared.known") + F.col("squared.others")))
+              .where(F.arrays_overlap(_words(F.col("notice")), needed)).withColumn("norm", _length_if_close(F.col("notice"), words, unseen, min_cosine))
+              .where("norm is not null")
               .dropDuplicates(["path", "text_hash", "piece"]))
     rows = [(word, [(k, idf * w) for k, w in enumerate(weights) if w]) for word, idf, weights in words]
     postings = files.sparkSession.createDataFrame(rows, "word string, found array<struct<template: int, product: double>>")
     tags = [k for k, (_, text) in enumerate(templates) if text.startswith(_TAG)]
     names = F.array(*[F.lit(licence) for licence, _ in templates])
-    norm = F.sqrt(F.col("squared.known") + F.col("squared.others"))
-    scored = (pieces.select("path", "text_hash", "piece", norm.alias("norm"), F.col("notice").rlike("(?i)spdx").alias("tagged"), F.explode(_words(F.col("notice"))).alias("word"))
+    scored = (pieces.select("path", "text_hash", "piece", "norm", F.col("notice").rlike("(?i)spdx").alias("tagged"), F.explode(_words(F.col("notice"))).alias("word"))
+              .groupBy("path", "text_hash", "piece", "norm", "tagged", "word").count()
               .join(F.broadcast(postings), "word")  # as many rows as the templates have words
-              .select("path", "text_hash", "piece", "norm", "tagged", F.inline("found"))
+              .select("path", "text_hash", "piece", "norm", "tagged", F.sqrt("count").alias("times"), F.inline("found"))
               .where(F.col("tagged") | ~F.col("template").isin(tags))
-              .groupBy("path", "text_hash", "piece", "template").agg((F.sum("product") / F.max("norm")).alias("score")))
+              .groupBy("path", "text_hash", "piece", "template").agg((F.sum(F.col("times") * F.col("product")) / F.max("norm")).alias("score")))
     # Rounded, so that equal scores tie whatever the order of summing.
     best = F.min(F.struct((-F.round("score", 9)).alias("order"), F.get(names, F.col("template")).alias("licence")))
     return (scored.where(F.col("score") >= min_cosine).groupBy("path").agg(best.alias("best"))

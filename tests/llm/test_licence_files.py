@@ -36,8 +36,8 @@ def best_by_cosine(text: str, whole: bool) -> tuple[float, str] | None:
         return log((1 + len(vectors)) / (1 + sum(word in v for v in vectors))) + 1
 
     def cosine(a: Counter, b: Counter) -> float:
-        dot = sum(n * b[w] * idf(w) ** 2 for w, n in a.items())
-        return dot / sqrt(sum((n * idf(w)) ** 2 for w, n in a.items()) * sum((n * idf(w)) ** 2 for w, n in b.items()))
+        x, y = ({w: sqrt(n) * idf(w) for w, n in v.items()} for v in (a, b))
+        return sum(n * y.get(w, 0) for w, n in x.items()) / sqrt(sum(n ** 2 for n in x.values()) * sum(n ** 2 for n in y.values()))
 
     pieces = [*text.split("\n"), *re.split(r"\n\s*\n", text), *[text] * whole]
     found = [(-round(cosine(words, v), 9), licence) for words in (Counter(re.findall("[a-z0-9]+", p.lower())) for p in pieces) if words
