@@ -14,15 +14,18 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-#: Words that mark a host as unwanted when the classifier is trained.
+from payledger.llm.staging import staged
+
+#: Words that mark an address as unwanted when the classifier is trained: one in its host, or several in its page.
 UNWANTED_WORDS = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "nude", "pills",
                   "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
-#: The splitting model keeps so many of the most frequent words.
-VOCABULARY_WORDS = 100_000
-LONGEST_WORD = 20
+#: So many different ones in a page's text mark its address.
+UNWANTED_IN_TEXT = 3
+#: No part of a host name is longer, so neither is a word inside one.
+LONGEST_WORD = 63
 #: Tokens are hashed into this many cells, which bounds the classifier.
 CELLS = 1 << 18
 
@@ -86,17 +89,28 @@ def _cells(tokens: list[str]) -> list[int]:
     return [crc32(t.encode()) % CELLS for t in tokens]
 
 
+def _word_counts(pages: DataFrame) -> tuple[list[Row], int]:
+    """How often the pages' texts hold each word that occurs inside some host name, and how many words they have in all."""
+    words = F.regexp_extract_all(F.lower("html"), F.lit("[a-z]+"), F.lit(0))
+    counts = staged(pages.select(F.explode(words).alias("word")).groupBy("word").count(), "page_words")
+    names = (pages.select(F.explode(F.regexp_extract_all(url_parts(F.col("url"))[0], F.lit("[a-z]+"), F.lit(0))).alias("name")).distinct()
+             .select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")))
+    longest = F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)
+    inside = names.select(F.explode(F.transform(F.sequence(F.lit(1), longest), lambda n: F.substring("name", F.col("start"), n))).alias("word")).distinct()
+    return counts.join(inside, "word", "left_semi").collect(), counts.agg(F.sum("count")).first()[0] or 0
+
+
 def fit_url_model(pages: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> UrlModel:
     """Count words in all pages (``html``), then tokens in all their addresses (``url``).
 
-    An address counts as unwanted if its split host holds one of the ``unwanted`` words.
+    An address counts as unwanted if its split host holds one of the ``unwanted`` words, or its page
+    ``UNWANTED_IN_TEXT`` different ones.  So words of hosts that lead to such pages are learned too.
     """
     host, path = url_parts(F.col("url"))
-    texts = pages.select(F.lower("html").alias("text"))
-    counts = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[a-z]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
-              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY_WORDS).collect())
-    total = sum(r["count"] for r in counts) + len(unwanted)
+    counts, n_words = _word_counts(pages)
+    total = n_words + len(unwanted)
     words = {w: log(1 / total) for w in unwanted} | {r["word"]: log(r["count"] / total) for r in counts}
+    told = F.size(F.array_intersect(F.regexp_extract_all(F.lower("html"), F.lit("[a-z]+"), F.lit(0)), F.array(*map(F.lit, unwanted)))) >= UNWANTED_IN_TEXT
     shared = pages.sparkSession.sparkContext.broadcast(words)
     marks = {f"host {word}" for word in unwanted}
 
@@ -106,8 +120,8 @@ def fit_url_model(pages: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS)
             yield pa.array([{"cells": _cells(tokens), "marked": not marks.isdisjoint(tokens)} for tokens in addresses],
                            pa.struct([("cells", pa.list_(pa.int32())), ("marked", pa.bool_())]))
 
-    seen = (pages.where("url is not null").select(examined(host, path).alias("s"))
-            .select("s.marked", F.explode(F.concat(F.array(F.lit(-1)), "s.cells")).alias("cell"))
+    seen = (pages.where("url is not null").select(examined(host, path).alias("s"), F.coalesce(told, F.lit(False)).alias("told"))
+            .select((F.col("s.marked") | F.col("told")).alias("marked"), F.explode(F.concat(F.array(F.lit(-1)), "s.cells")).alias("cell"))
             .groupBy("cell").agg(F.count_if("marked").alias("bad"), F.count_if(~F.col("marked")).alias("good")).collect())
     known = {r["cell"]: (r["bad"] + 1, r["good"] + 1) for r in seen}
     bad, good = known.pop(-1, (1, 1))
