@@ -59,16 +59,12 @@ def batch_candidates(lines: DataFrame) -> DataFrame:
 
 def merge_state(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Fold a batch's per-month candidates into stored order rows."""
-    amounts = (candidates.select("order_id", F.col("report_month").alias("m"), "_amount")
-               .unionByName(stored.select("order_id", F.col("amount_month").alias("m"),
-                                          F.col("marketplace_amount").alias("_amount")))
-               .groupBy("order_id", "m").agg(F.sum("_amount").alias("_amount"))
-               .groupBy("order_id")
-               .agg(F.max_by(F.struct("m", "_amount"), "m").alias("a")))
-    fields = (candidates.select("order_id", *FIELDS)
-              .unionByName(stored.select("order_id", *FIELDS))
-              .groupBy("order_id").agg(*[_pick(f) for f in FIELDS]))
-    return (amounts.join(fields, "order_id")
+    picked = [_pick(f) for f in FIELDS]
+    return (candidates.select("order_id", F.col("report_month").alias("m"), "_amount", *FIELDS)
+            .unionByName(stored.select("order_id", F.col("amount_month").alias("m"),
+                                       F.col("marketplace_amount").alias("_amount"), *FIELDS))
+            .groupBy("order_id", "m").agg(F.sum("_amount").alias("_amount"), *picked)
+            .groupBy("order_id").agg(F.max_by(F.struct("m", "_amount"), "m").alias("a"), *picked)
             .select("order_id", F.col("a.m").alias("amount_month"),
                     X.to_money(F.coalesce(F.col("a._amount"), F.lit(0))).alias("marketplace_amount"),
                     *FIELDS))
@@ -81,11 +77,15 @@ def latest_order_fields(spark: SparkSession, landing: str, table_path: str,
     lines = ingest.order_lines(read_reports(spark, landing).select(*ingest.LINE_COLUMNS))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        candidates = batch_candidates(batch)
-        stored = table.current_for(candidates, epoch)
-        if stored is None:
-            stored = spark.createDataFrame([], STATE_SCHEMA)
-        table.upsert(merge_state(stored, candidates), epoch)
+        # Used for its keys and for its values; without the cache the landed files would be parsed for each.
+        candidates = batch_candidates(batch).persist()
+        try:
+            stored = table.current_for(candidates, epoch)
+            if stored is None:
+                stored = spark.createDataFrame([], STATE_SCHEMA)
+            table.upsert(merge_state(stored, candidates), epoch)
+        finally:
+            candidates.unpersist()
 
     _run(lines.writeStream.foreachBatch(merge), checkpoint)
     return table
