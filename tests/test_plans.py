@@ -1,9 +1,12 @@
 """Checks on the physical plans of the reconciliation."""
 
+from pyspark.sql import functions as F
+
 import builders as B
 from payledger.jobs import core
 from payledger.jobs.inputs import Inputs
 from payledger.operators import orders as O
+from payledger.plans import publish
 
 
 def plan_text(df):
@@ -43,3 +46,18 @@ def test_reports_scan_the_order_lines_once(spark, small_dir):
     assert inp.rollup() is inp.rollup()
     for table in (ledger.docs, ledger.entries):
         assert "offer_transactions" not in plan_text(table)
+
+
+def test_the_sheet_is_sorted_before_it_is_widened(spark):
+    docs = spark.createDataFrame([("A", 1, 1), ("B", 1, 0)], "doc_no string, run_no int, row_seq bigint")
+    for name, kind in {"doc_ts": "timestamp_ntz", "report_month": "int", "order_id": "bigint", "erp_amount": "decimal(18,2)",
+                       "marketplace_amount": "decimal(18,2)", "order_status": "string", "total_settled": "decimal(18,2)",
+                       "verdict": "string", "comment": "string"}.items():
+        docs = docs.withColumn(name, F.lit(None).cast(kind))
+    entries = spark.createDataFrame([("A", "2025-01-01", "accrual", "5.00"), ("A", "2025-01-01", "accrual", "2.00"),
+                                     ("B", "2025-02-01", "return", None)], "doc_no string, period string, kind string, amount string")
+    sheet = publish.wide_report(docs, entries.select("doc_no", F.col("period").cast("date"), "kind", F.col("amount").cast("decimal(18,2)")))
+    # Rows of the sort hold the document and its few entries, not a column for every period.
+    assert "pivot" not in plan_text(sheet).lower()
+    rows = [tuple(map(str, r)) for r in sheet.select(*sheet.columns[7:9]).collect()]
+    assert rows == [("0.00", "0.00"), ("7.00", "0.00")]
