@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from payledger.llm import arrays
+from payledger.llm.staging import staged
 
 #: Bits of each filter (32 MB).  More save shuffling on a larger corpus; results never depend on it.
 FILTER_BITS = 1 << 28
@@ -51,9 +52,12 @@ def _merged(tasks: DataFrame, merge: Callable[[tuple, tuple], tuple]) -> tuple |
     """Merge one row per task in a tree on the executors; None if no task ran.
 
     Eight at a time meet, so neither a task nor the driver, which gets the last row only, holds many.
+    The rows are written first: merged in the tasks that make them, they would take a second Python
+    worker in each.
     """
-    rows = tasks.rdd.map(lambda row: tuple(map(bytes, row)))
-    groups = rows.getNumPartitions()
+    rows = staged(tasks, "task_filters").rdd.map(lambda row: tuple(map(bytes, row)))
+    # One more than there are, since even a single partition may hold the rows of several tasks.
+    groups = rows.getNumPartitions() + 1
     while groups > 1:
         groups = -(-groups // 8)
         rows = (rows.mapPartitionsWithIndex(lambda i, part, n=groups: ((i % n, row) for row in part))
