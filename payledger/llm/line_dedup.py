@@ -94,5 +94,6 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
             rows.append({"text": b"\n".join(kept).decode(), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
+    # Not deterministic to Spark, so that a filter on the result doesn't split every text a second time.
     return (docs.join(drops, docs["doc_id"].eqNullSafe(drops["_drop_id"]), "left")
-            .withColumn(into, without("text", "_drops")).drop("_drop_id", "_drops"))
+            .withColumn(into, without.asNondeterministic()("text", "_drops")).drop("_drop_id", "_drops"))
