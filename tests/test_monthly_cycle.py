@@ -72,6 +72,23 @@ def test_all_documents_are_written_now_and_then(spark, folder, scratch, monkeypa
     assert len(last.commit.document_runs) == 1 and totals(last.docs) == {"A": 0, "B": 5, "C": 70, "D": 0}
 
 
+def test_months_together_equal_one_after_the_other(spark, folder, scratch, monkeypatch):
+    inp, months = Inputs(spark, folder), [APRIL, MAY, JUNE]
+    stepwise = LedgerStore(spark, f"{scratch}/stepwise")
+    for month in months:
+        ledger.monthly_run(stepwise, inp, month, inp.erp_docs_of_months(month, month))
+    ranked, first_rows = [], R.first_rows
+    monkeypatch.setattr(R, "first_rows", lambda rows: ranked.append(rows) or first_rows(rows))
+    together = LedgerStore(spark, f"{scratch}/together")
+    ledger.run_months(together, inp, months)
+    # The stored documents aren't gone through again for every month.
+    assert len(ranked) == 1
+    for month in (MAY, JUNE, dt.date(2025, 7, 1)):
+        one, other = (store.before_month(month) for store in (stepwise, together))
+        assert sorted(map(str, one.docs.collect())) == sorted(map(str, other.docs.collect()))
+        assert sorted(map(str, one.entries.collect())) == sorted(map(str, other.entries.collect()))
+
+
 def test_history_of_verdicts(spark, folder, scratch):
     found = ledger.ledger_verdict_history(spark, folder, out_dir=scratch)
     rows = sorted((r.doc_no, r.run_month.month, int(r.total_settled), r.verdict, r.next_change and r.next_change.month) for r in found.collect())
