@@ -89,6 +89,20 @@ def test_months_together_equal_one_after_the_other(spark, folder, scratch, monke
         assert sorted(map(str, one.entries.collect())) == sorted(map(str, other.entries.collect()))
 
 
+def test_documents_meet_their_orders_without_moving_them_twice(spark, folder, scratch, monkeypatch):
+    plans, write_runs = [], LedgerStore.write_runs
+    monkeypatch.setattr(LedgerStore, "write_runs", lambda store, updates, runs: (
+        plans.append(updates._jdf.queryExecution().executedPlan().toString()), write_runs(store, updates, runs)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger.run_months(LedgerStore(spark, scratch), Inputs(spark, folder), [APRIL, MAY, JUNE])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moves = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    # What runs fetched, their money, managers' documents, and the documents themselves.
+    assert moves and not any("_jn" in line for line in moves) and sum("hashpartitioning(_jk" in line for line in moves) == 1
+
+
 def test_history_of_verdicts(spark, folder, scratch):
     found = ledger.ledger_verdict_history(spark, folder, out_dir=scratch)
     rows = sorted((r.doc_no, r.run_month.month, int(r.total_settled), r.verdict, r.next_change and r.next_change.month) for r in found.collect())
