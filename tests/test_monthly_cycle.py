@@ -89,6 +89,19 @@ def test_months_together_equal_one_after_the_other(spark, folder, scratch, monke
         assert sorted(map(str, one.entries.collect())) == sorted(map(str, other.entries.collect()))
 
 
+def test_the_stored_run_and_the_next_go_through_the_documents_once(spark, folder, scratch, monkeypatch):
+    inp, settings = Inputs(spark, folder), ledger.COMPARED_SETTINGS["all_batches"]
+    stepwise = LedgerStore(spark, f"{scratch}/stepwise")
+    ledger.monthly_run(stepwise, inp, MAY, inp.erp_docs_of_months(last=MAY), settings=settings)
+    one = ledger.monthly_run(stepwise, inp, JUNE, inp.erp_docs_of_months(JUNE, JUNE), settings=settings)
+    ranked, first_rows = [], R.first_rows
+    monkeypatch.setattr(R, "first_rows", lambda rows: ranked.append(rows) or first_rows(rows))
+    other = ledger.incremental_ledger(spark, folder, f"{scratch}/together", settings)
+    assert len(ranked) == 1
+    assert sorted(map(str, one.docs.collect())) == sorted(map(str, other.docs.collect()))
+    assert sorted(map(str, one.entries.collect())) == sorted(map(str, other.entries.collect()))
+
+
 def test_documents_meet_their_orders_without_moving_them_twice(spark, folder, scratch, monkeypatch):
     plans, write_runs = [], LedgerStore.write_runs
     monkeypatch.setattr(LedgerStore, "write_runs", lambda store, updates, runs: (
